@@ -4,7 +4,9 @@ A store is a folder with two Parquet tables, both partitioned by layer and
 zoom so that one level is read or replaced by partition pruning alone:
 
 - ``tiles``: one row per (tile_col, tile_row, band) with the 65,536 cells,
-  sorted by Morton order inside each file so neighbours share row groups.
+  partitioned further by Morton ``block`` (16x16 tiles) so an upsert
+  rewrites only the blocks it touches, and sorted by Morton order inside
+  each file so neighbours share row groups.
 - ``catalog``: one row per level (key and value type, CRS, cell type, tile
   size, attributes), written only after the level's tiles.
 """
@@ -15,12 +17,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import grid
 from tessera.sources.tables import LAYER_CATALOG, LAYER_TILES
 
 TILE_KEY = ["layer", "zoom", "tile_col", "tile_row", "band"]
 LEVEL = ["layer", "zoom"]
+# Morton bits dropped to form a storage block: 8 bits = 16 x 16 tiles.
+BLOCK_BITS = 8
 TILE_COLUMNS = [f.name for f in LAYER_TILES.fields]
 CATALOG_COLUMNS = [f.name for f in LAYER_CATALOG.fields]
 
@@ -60,11 +65,16 @@ def zorder_for_write(tiles: DataFrame, partitions: int | None = None) -> DataFra
     return z.repartitionByRange(n, "layer", "zoom", "z_index").sortWithinPartitions("layer", "zoom", "z_index")
 
 
+def block_of(tile_col, tile_row) -> F.Column:
+    return F.shiftright(grid.z_index(tile_col, tile_row), BLOCK_BITS)
+
+
 def write_tiles(tiles: DataFrame, store: str) -> None:
-    """Write tiles into ``store``/tiles, replacing only the levels present in ``tiles``."""
-    (zorder_for_write(tiles.select(*TILE_COLUMNS)).drop("z_index")
+    """Write tiles into ``store``/tiles, replacing only the (layer, zoom, block) partitions present."""
+    z = zorder_for_write(tiles.select(*TILE_COLUMNS))
+    (z.withColumn("block", F.shiftright(F.col("z_index"), BLOCK_BITS)).drop("z_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*LEVEL).parquet(f"{store}/tiles"))
+     .partitionBy(*LEVEL, "block").parquet(f"{store}/tiles"))
 
 
 def write_catalog(rows: DataFrame, store: str) -> None:
@@ -74,9 +84,12 @@ def write_catalog(rows: DataFrame, store: str) -> None:
      .partitionBy(*LEVEL).parquet(f"{store}/catalog"))
 
 
-def read_store_tiles(spark: SparkSession, store: str) -> DataFrame:
-    schema = LAYER_TILES
-    return spark.read.schema(schema).parquet(f"{store}/tiles")
+STORE_TILES = T.StructType(LAYER_TILES.fields + [T.StructField("block", T.LongType())])
+
+
+def read_store_tiles(spark: SparkSession, store: str, with_block: bool = False) -> DataFrame:
+    t = spark.read.schema(STORE_TILES).parquet(f"{store}/tiles")
+    return t if with_block else t.drop("block")
 
 
 def read_store_catalog(spark: SparkSession, store: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tessera.operators import pyramid
 from tessera.operators.render import render_jpeg as add_jpeg
 from tessera.operators.render import render_png as add_png
 from tessera.operators.resample import buffer_tiles as add_border
-from tessera.plans.export import export_images, template_path
+from tessera.plans import export
 from tessera.session import broadcast_if_small, run_folder
 from tessera.sources.tables import Tables
 
@@ -162,15 +162,15 @@ def render_jpeg(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("layer", "zoom", "tile_col", "tile_row", "media_type", "image")
 
 
-def export_images_job(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14,
+def export_images(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14,
                       template: str = "{layer}/{z}-{x}-{y}.png", out: str | None = None) -> DataFrame:
     """PNG files of one stored level under a path template, with a manifest."""
     out = out or run_folder(spark, "export")
     stored = cat.compact_tiles(Tables(spark, folder).layer_tiles).where(
         (F.col("layer") == layer) & (F.col("zoom") == zoom))
-    images = add_png(stored).withColumn("path", template_path(template))
+    images = add_png(stored).withColumn("path", export.template_path(template))
     keep = ["layer", "zoom", "tile_col", "tile_row"]
-    return export_images(images, keep, f"{out}/files", f"{out}/manifest")
+    return export.export_images(images, keep, f"{out}/files", f"{out}/manifest")
 
 
 def export_layer_images(spark: SparkSession, folder: str, layer: str = "coast_basemap",
@@ -184,15 +184,13 @@ def export_layer_images(spark: SparkSession, folder: str, layer: str = "coast_ba
     base = cat.catalogued_tiles(tiles, catalog).select(*pyramid.LEVEL_COLUMNS)
     built = cat.read_store_tiles(spark, f"{out}/store").select(*pyramid.LEVEL_COLUMNS)
     everything = base.unionByName(built)
-    images = add_png(everything).withColumn("path", template_path(template))
+    images = add_png(everything).withColumn("path", export.template_path(template))
     keep = ["layer", "zoom", "tile_col", "tile_row"]
-    return export_images(images, keep, f"{out}/files", f"{out}/manifest")
+    return export.export_images(images, keep, f"{out}/files", f"{out}/manifest")
 
 
 def read_back_layer(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14) -> DataFrame:
     """Header, attribute names and a PNG preview of the first tile of one stored level."""
-    from tessera.plans.export import write_files
-
     store = stored_copy(spark, folder)
     catalog = cat.read_store_catalog(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
     tiles = cat.read_store_tiles(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
@@ -205,7 +203,75 @@ def read_back_layer(spark: SparkSession, folder: str, layer: str = "coast_basema
     preview_dir = run_folder(spark, "preview")
     out.write.mode("errorifexists").parquet(f"{preview_dir}/row")
     row = spark.read.parquet(f"{preview_dir}/row")
-    files = write_files(row.where(F.col("image").isNotNull()).withColumn(
+    files = export.write_files(row.where(F.col("image").isNotNull()).withColumn(
         "path", F.format_string("%s-%d-first.png", F.col("layer"), F.col("zoom"))), preview_dir)
     files.write.mode("errorifexists").parquet(f"{preview_dir}/manifest")
     return row
+
+
+# Reference SQL (DuckDB over the input tables as views) for the jobs above.
+LAYER_HEADERS_SQL = """
+SELECT layer, zoom, key_type, value_type, crs, cell_type, tile_size FROM layer_catalog
+"""
+
+LAYER_ATTRIBUTES_SQL = """
+SELECT layer, zoom, e.key AS name, CAST(length(e.value) AS INTEGER) AS value_chars
+FROM (SELECT layer, zoom, unnest(map_entries(attributes)) AS e FROM layer_catalog)
+"""
+
+CLUSTER_ZORDER_SQL = """
+SELECT layer, zoom, tile_col, tile_row,
+       (SELECT CAST(sum((((CAST(tile_col AS BIGINT) >> k) & 1) << (2 * k))
+                        + (((CAST(tile_row AS BIGINT) >> k) & 1) << (2 * k + 1))) AS BIGINT)
+        FROM range(0, 31) t(k)) AS z_index
+FROM (SELECT DISTINCT layer, zoom, tile_col, tile_row FROM layer_tiles)
+"""
+
+_STORED_TILES_CTE = """
+stored AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY layer, zoom, tile_col, tile_row, band ORDER BY written_at DESC) AS rn
+        FROM layer_tiles) WHERE rn = 1
+)"""
+
+CATALOG_AUDIT_SQL = "WITH " + _STORED_TILES_CTE + """,
+cat AS (SELECT layer, zoom, any_value(cell_type) AS cell_type FROM layer_catalog GROUP BY layer, zoom),
+levels AS (SELECT layer, zoom FROM cat UNION SELECT layer, zoom FROM layer_tiles),
+keys AS (SELECT layer, zoom, tile_col, tile_row, band, count(*) AS n FROM layer_tiles GROUP BY ALL),
+kstat AS (SELECT layer, zoom, count(*) AS tiles, count(*) FILTER (WHERE n > 1) AS rewritten_keys FROM keys GROUP BY ALL),
+tstat AS (
+    SELECT s.layer, s.zoom,
+           count(*) FILTER (WHERE list_count(s.cells) = 0) AS null_tiles,
+           count(*) FILTER (WHERE c.cell_type IS NOT NULL AND s.cell_type <> c.cell_type) AS type_mismatches
+    FROM stored s LEFT JOIN cat c ON c.layer = s.layer AND c.zoom = s.zoom GROUP BY ALL
+)
+SELECT l.layer, l.zoom, c.layer IS NOT NULL AS in_catalog, coalesce(k.tiles, 0) AS tiles,
+       coalesce(k.rewritten_keys, 0) AS rewritten_keys, coalesce(t.null_tiles, 0) AS null_tiles,
+       CASE WHEN c.layer IS NOT NULL THEN coalesce(t.type_mismatches, 0) END AS type_mismatches,
+       CASE WHEN c.layer IS NULL THEN 'uncatalogued' WHEN coalesce(k.tiles, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM levels l
+LEFT JOIN cat c ON c.layer = l.layer AND c.zoom = l.zoom
+LEFT JOIN kstat k ON k.layer = l.layer AND k.zoom = l.zoom
+LEFT JOIN tstat t ON t.layer = l.layer AND t.zoom = l.zoom
+"""
+
+LAYER_CELL_STATISTICS_SQL = "WITH " + _STORED_TILES_CTE + """,
+c AS (SELECT layer, zoom, band, tile_col, tile_row, unnest(cells) AS v FROM stored)
+SELECT layer, zoom, band, count(DISTINCT (tile_col, tile_row)) AS tiles, count(v) AS data_cells,
+       count(*) - count(v) AS null_cells, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value
+FROM c GROUP BY layer, zoom, band
+"""
+
+COVERAGE_GAPS_SQL = "WITH " + _STORED_TILES_CTE + """,
+s AS (SELECT * FROM stored WHERE (layer, zoom) IN (SELECT (layer, zoom) FROM layer_catalog)),
+keys AS (SELECT layer, zoom, tile_col, tile_row, bool_and(list_count(cells) = 0) AS empty FROM s GROUP BY ALL),
+rng AS (SELECT layer, zoom, min(tile_col) AS c0, max(tile_col) AS c1, min(tile_row) AS r0, max(tile_row) AS r1
+        FROM keys GROUP BY ALL),
+grid AS (SELECT layer, zoom, CAST(c AS INTEGER) AS tile_col, CAST(r AS INTEGER) AS tile_row
+         FROM rng, range(c0, c1 + 1) t1(c), range(r0, r1 + 1) t2(r))
+SELECT g.layer, g.zoom, g.tile_col, g.tile_row, 'missing' AS gap FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.layer = g.layer AND k.zoom = g.zoom
+                  AND k.tile_col = g.tile_col AND k.tile_row = g.tile_row)
+UNION ALL
+SELECT layer, zoom, tile_col, tile_row, 'all_null' AS gap FROM keys WHERE empty
+"""

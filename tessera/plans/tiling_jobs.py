@@ -17,7 +17,7 @@ from tessera.plans.export import write_files
 from tessera.session import broadcast_if_small, run_folder
 from tessera.sources import scan
 from tessera.sources.tables import Tables
-from tessera.sources.validate import WEB_MERCATOR, check_rasters, check_windows, file_grids, usable_windows
+from tessera.sources.validate import RASTER_CHECKS_CTE, WEB_MERCATOR, check_rasters, check_windows, file_grids, usable_windows
 
 
 def _usable(spark: SparkSession, folder: str, layer: str | None = None) -> DataFrame:
@@ -318,3 +318,153 @@ def half_resolution_previews(spark: SparkSession, folder: str, factor: int = 2)
     write_files(images, out, ["file_id", "out_cols", "out_rows"]).write.mode("errorifexists").parquet(f"{out}/_manifest")
     return spark.read.parquet(f"{out}/_manifest").select("file_id", "out_cols", "out_rows", "path", "bytes")
 
+
+
+# Reference SQL (DuckDB over the input tables as views) for the jobs above.
+# ``covering`` is the covering rectangle of xmin..ymax at zoom ``z``.
+def _covering_sql(z: str, src: str) -> str:
+    span = f"(2 * 20037508.342789244 / pow(2, {z}))"
+
+    def snap(v: str) -> str:
+        return f"(CASE WHEN abs(({v}) - round({v})) <= 1e-6 THEN round({v}) ELSE ({v}) END)"
+
+    top = f"(pow(2, {z}) - 1)"
+    c0 = f"floor({snap(f'(xmin + 20037508.342789244) / {span}')})"
+    c1 = f"greatest({c0}, ceil({snap(f'(xmax + 20037508.342789244) / {span}')}) - 1)"
+    r0 = f"floor({snap(f'(20037508.342789244 - ymax) / {span}')})"
+    r1 = f"greatest({r0}, ceil({snap(f'(20037508.342789244 - ymin) / {span}')}) - 1)"
+
+    def clamp(v: str) -> str:
+        return f"CAST(least(greatest({v}, 0), {top}) AS INTEGER)"
+
+    return (f"SELECT *, {clamp(c0)} AS min_col, {clamp(c1)} AS max_col, "
+            f"{clamp(r0)} AS min_row, {clamp(r1)} AS max_row FROM {src}")
+
+
+COVERING_KEYS_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+w AS (SELECT * FROM usable_windows WHERE band = 1 AND crs_norm = 'EPSG:3857'),
+rect AS (""" + _covering_sql("15", "w") + """)
+SELECT window_id, 15 AS zoom, CAST(c AS INTEGER) AS tile_col, CAST(r AS INTEGER) AS tile_row
+FROM rect, range(min_col, max_col + 1) t1(c), range(min_row, max_row + 1) t2(r)
+"""
+
+_LAYER_EXTENTS_CTE = """
+layer_ext AS (
+    SELECT layer, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax,
+           CASE WHEN count(DISTINCT cell_type) > 1 THEN 'mixed' ELSE min(cell_type) END AS cell_type
+    FROM usable_windows WHERE crs_norm = 'EPSG:3857' GROUP BY layer
+)"""
+
+LAYER_METADATA_SQL = "WITH " + RASTER_CHECKS_CTE + "," + _LAYER_EXTENTS_CTE + """,
+rect AS (""" + _covering_sql("15", "layer_ext") + """)
+SELECT layer, 15 AS zoom, 'EPSG:3857' AS crs, cell_type,
+       {'xmin': xmin, 'ymin': ymin, 'xmax': xmax, 'ymax': ymax} AS extent,
+       min_col, max_col, min_row, max_row
+FROM rect
+"""
+
+ZOOM_BOUNDS_SQL = "WITH " + RASTER_CHECKS_CTE + "," + _LAYER_EXTENTS_CTE + """,
+z AS (SELECT layer_ext.*, CAST(zz AS INTEGER) AS zoom FROM layer_ext, range(0, 31) t(zz)),
+rect AS (""" + _covering_sql("zoom", "z") + """)
+SELECT layer, zoom, min_col, max_col, min_row, max_row FROM rect
+"""
+
+TILE_LAYOUT_REPORT_SQL = "WITH " + RASTER_CHECKS_CTE + "," + _LAYER_EXTENTS_CTE + """,
+z AS (SELECT layer_ext.*, CAST(zz AS INTEGER) AS zoom FROM layer_ext, range(15, 19) t(zz)),
+rect AS (""" + _covering_sql("zoom", "z") + """)
+SELECT layer, string_agg('<li>[Level]-' || zoom || ':row(' || min_row || '-' || max_row || ':),col('
+                         || min_col || '-' || max_col || ')</li>', '' ORDER BY zoom) AS html
+FROM rect GROUP BY layer
+"""
+
+OVERLAPPING_COVERAGE_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+m AS (
+    SELECT file_id, layer,
+        CASE WHEN crs_norm = 'EPSG:4326' THEN 6378137.0 * extent.xmin * pi() / 180 ELSE extent.xmin END AS xmin,
+        CASE WHEN crs_norm = 'EPSG:4326'
+             THEN 6378137.0 * ln(tan(pi() / 4 + least(greatest(extent.ymin, -85.0511287798066), 85.0511287798066) * pi() / 360))
+             ELSE extent.ymin END AS ymin,
+        CASE WHEN crs_norm = 'EPSG:4326' THEN 6378137.0 * extent.xmax * pi() / 180 ELSE extent.xmax END AS xmax,
+        CASE WHEN crs_norm = 'EPSG:4326'
+             THEN 6378137.0 * ln(tan(pi() / 4 + least(greatest(extent.ymax, -85.0511287798066), 85.0511287798066) * pi() / 360))
+             ELSE extent.ymax END AS ymax
+    FROM accepted_files
+),
+rect AS (""" + _covering_sql("15", "m") + """),
+k AS (SELECT layer, file_id, CAST(c AS INTEGER) AS tile_col, CAST(r AS INTEGER) AS tile_row
+      FROM rect, range(min_col, max_col + 1) t1(c), range(min_row, max_row + 1) t2(r))
+SELECT layer, 15 AS zoom, tile_col, tile_row, CAST(count(DISTINCT file_id) AS INTEGER) AS files,
+       list_sort(list(DISTINCT file_id)) AS file_ids
+FROM k GROUP BY layer, tile_col, tile_row HAVING count(DISTINCT file_id) >= 2
+"""
+
+# Brute force: every pixel of every (window, key) pair near the window is
+# tested against the nearest-neighbour rule; the first offer in
+# (file_id, window_id) order wins.
+TILE_CHECKSUMS_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+w AS (SELECT * FROM usable_windows WHERE crs_norm = 'EPSG:3857'),
+rect AS (""" + _covering_sql("15", "w") + """),
+pairs AS (
+    SELECT rect.*, CAST(c AS BIGINT) AS tile_col, CAST(r AS BIGINT) AS tile_row,
+           2 * 20037508.342789244 / pow(2, 15) / 256 AS res
+    FROM rect, range(min_col, max_col + 1) t1(c), range(min_row, max_row + 1) t2(r)
+),
+spans AS (
+    SELECT *, greatest(floor((xmin + 20037508.342789244) / res) - 2 - tile_col * 256, 0) AS p0,
+              least(floor((xmax + 20037508.342789244) / res) + 2 - tile_col * 256, 255) AS p1,
+              greatest(floor((20037508.342789244 - ymax) / res) - 2 - tile_row * 256, 0) AS q0,
+              least(floor((20037508.342789244 - ymin) / res) + 2 - tile_row * 256, 255) AS q1
+    FROM pairs
+),
+px AS (
+    SELECT layer, band, tile_col, tile_row, file_id, window_id, cells, width, height, nodata,
+           CAST(q * 256 + p AS BIGINT) AS i,
+           CAST(floor(((-20037508.342789244 + (tile_col * 256 + p + 0.5) * res) - extent.xmin) / cell_width) - col_off AS BIGINT) AS sc,
+           CAST(floor((extent.ymax - (20037508.342789244 - (tile_row * 256 + q + 0.5) * res)) / cell_height) - row_off AS BIGINT) AS sr
+    FROM spans, range(CAST(p0 AS BIGINT), CAST(p1 AS BIGINT) + 1) tp(p), range(CAST(q0 AS BIGINT), CAST(q1 AS BIGINT) + 1) tq(q)
+),
+offers AS (
+    SELECT layer, band, tile_col, tile_row, file_id, window_id, i, cells[sr * width + sc + 1] AS v, nodata
+    FROM px WHERE sc >= 0 AND sc < width AND sr >= 0 AND sr < height
+),
+valid AS (
+    SELECT * FROM offers WHERE NOT isnan(v) AND (nodata IS NULL OR v <> nodata)
+),
+winner AS (
+    SELECT layer, band, tile_col, tile_row, i, arg_min(v, (file_id, window_id)) AS v
+    FROM valid GROUP BY layer, band, tile_col, tile_row, i
+),
+keys AS (SELECT DISTINCT layer, band, tile_col, tile_row FROM pairs)
+SELECT k.layer, CAST(k.tile_col AS INTEGER) AS tile_col, CAST(k.tile_row AS INTEGER) AS tile_row, k.band,
+       count(w.v) AS data_cells, sum(w.v) AS value_sum, sum(w.v * (w.i + 1)) AS checksum
+FROM keys k LEFT JOIN winner w USING (layer, band, tile_col, tile_row)
+GROUP BY k.layer, k.tile_col, k.tile_row, k.band
+"""
+
+NODATA_CENSUS_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+c AS (SELECT file_id, band, nodata, unnest(cells) AS v FROM usable_windows)
+SELECT file_id, band, count(*) AS cells,
+       count(*) FILTER (WHERE nodata IS NOT NULL AND NOT isnan(nodata) AND NOT isnan(v) AND v = nodata) AS nodata_cells,
+       count(*) FILTER (WHERE isnan(v)) AS nan_cells,
+       count(*) FILTER (WHERE NOT isnan(v) AND v > 127) AS over_127,
+       count(*) FILTER (WHERE v = 128) AS eq_128
+FROM c GROUP BY file_id, band
+"""
+
+BAND_STATISTICS_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+c AS (SELECT file_id, band, nodata, unnest(cells) AS v FROM usable_windows),
+ok AS (SELECT file_id, band, CASE WHEN isnan(v) OR (nodata IS NOT NULL AND v = nodata) THEN NULL ELSE v END AS v FROM c)
+SELECT file_id, band, count(v) AS valid_cells, min(v) AS min_value, max(v) AS max_value,
+       sum(v) AS value_sum, sum(v) / nullif(count(v), 0) AS mean_value
+FROM ok GROUP BY file_id, band
+"""
+
+PALETTE_GAPS_SQL = "WITH " + RASTER_CHECKS_CTE + """,
+pal AS (SELECT DISTINCT file_id, CAST(value AS DOUBLE) AS value FROM palette_entries),
+c AS (SELECT u.file_id, u.nodata, unnest(u.cells) AS v FROM usable_windows u
+      WHERE u.band = 1 AND u.file_id IN (SELECT file_id FROM pal)),
+ok AS (SELECT file_id, v AS value FROM c WHERE NOT isnan(v) AND (nodata IS NULL OR v <> nodata))
+SELECT file_id, value, count(*) AS cells FROM ok
+WHERE NOT EXISTS (SELECT 1 FROM pal WHERE pal.file_id = ok.file_id AND pal.value = ok.value)
+GROUP BY file_id, value
+"""

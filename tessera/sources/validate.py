@@ -110,3 +110,55 @@ def usable_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
 
 def quarantine_rasters(files: DataFrame) -> DataFrame:
     return check_rasters(files).where(~F.col("accepted"))
+
+
+# Reference SQL (DuckDB) for the checks above: accepted files, window checks
+# and usable windows with footprints, as common table expressions that the
+# reference queries of other jobs build on.
+RASTER_CHECKS_CTE = r"""
+checked_files AS (
+    SELECT f.*,
+        CASE
+            WHEN f.extent IS NULL OR f.cols IS NULL OR f.rows IS NULL
+                 OR f.cell_width IS NULL OR f.cell_height IS NULL THEN 'truncated'
+            WHEN f.compression IS NULL
+                 OR lower(trim(f.compression)) NOT IN ('none', 'deflate', 'lzw', 'packbits') THEN 'unsupported_compression'
+            WHEN f.crs_norm IS NULL THEN 'missing_crs'
+            WHEN f.crs_norm NOT IN ('EPSG:3857', 'EPSG:4326') THEN 'unsupported_crs'
+        END AS reason
+    FROM (SELECT *, nullif(upper(regexp_replace(coalesce(crs, ''), '\s+', '', 'g')), '') AS crs_norm
+          FROM raster_files) f
+),
+accepted_files AS (SELECT * FROM checked_files WHERE reason IS NULL),
+window_first_checks AS (
+    SELECT w.window_id, w.file_id, w.band, w.col_off, w.row_off,
+        CASE
+            WHEN f.file_id IS NULL THEN 'file_rejected'
+            WHEN w.cells IS NULL THEN 'failed_read'
+            WHEN len(w.cells) <> w.width * w.height THEN 'short_read'
+            WHEN w.band < 1 OR w.band > f.band_count THEN 'bad_band'
+            WHEN w.col_off < 0 OR w.row_off < 0 OR w.col_off + w.width > f.cols
+                 OR w.row_off + w.height > f.rows THEN 'outside_file'
+        END AS reason0
+    FROM raster_windows w LEFT JOIN accepted_files f ON f.file_id = w.file_id
+),
+window_checks AS (
+    SELECT window_id, file_id,
+        CASE WHEN reason0 IS NULL AND window_id <> min(CASE WHEN reason0 IS NULL THEN window_id END)
+                  OVER (PARTITION BY file_id, band, col_off, row_off) THEN 'repeat'
+             ELSE reason0 END AS reason
+    FROM window_first_checks
+),
+usable_windows AS (
+    SELECT w.window_id, w.file_id, w.band, w.col_off, w.row_off, w.width, w.height, w.cells,
+        f.layer, f.crs_norm, f.extent, f.cols, f.rows, f.band_count, f.cell_width, f.cell_height,
+        f.cell_type, f.nodata,
+        f.extent.xmin + w.col_off * f.cell_width AS xmin,
+        f.extent.xmin + w.col_off * f.cell_width + w.width * f.cell_width AS xmax,
+        f.extent.ymax - w.row_off * f.cell_height AS ymax,
+        f.extent.ymax - w.row_off * f.cell_height - w.height * f.cell_height AS ymin
+    FROM raster_windows w
+    JOIN window_checks c ON c.window_id = w.window_id AND c.reason IS NULL
+    JOIN accepted_files f ON f.file_id = w.file_id
+)
+"""

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from tessera.functions import grid
+from tessera.session import lazy_arrow_udf
 
 T = grid.TILE_SIZE
 HALF = T // 2
 
 
-@F.arrow_udf(T_.ArrayType(T_.DoubleType()))
+@lazy_arrow_udf(T_.ArrayType(T_.DoubleType()))
 def _quarter(cells: pa.Array) -> pa.Array:
     """128x128 block means of each 256x256 tile (non-null cells only), floor(m + 0.5)."""
     n = len(cells)
@@ -40,7 +41,7 @@ def _quarter(cells: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(out, mask=(count == 0).reshape(-1)))
 
 
-@F.arrow_udf(T_.ArrayType(T_.DoubleType()))
+@lazy_arrow_udf(T_.ArrayType(T_.DoubleType()))
 def _stitch(parts: pa.Array) -> pa.Array:
     """Place up to four (quadrant, quarter) parts into a 256x256 tile; gaps are null."""
     n = len(parts)

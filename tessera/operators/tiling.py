@@ -4,9 +4,10 @@ The plan, for one zoom:
 
 1. ``covering_keys``: each window footprint explodes into the tile keys it
    touches (narrow).
-2. ``tile_offers``: for each (window, key) pair a cropped fragment is gathered
-   with a higher-order ``transform`` (nearest neighbour, JVM-side) and
-   exploded into its non-null pixel offers.
+2. ``tile_offers``: for each (window, key) pair the pixels of a cropped
+   rectangle are generated and gathered from the window's cells
+   (nearest neighbour) with plain expressions inside whole-stage code
+   generation; only non-null offers are kept.
 3. ``merge_offers``: one hash aggregate per tile pixel keeps the first offer
    in (file_id, window_id) order with ``min_by``. Partial aggregation runs
    before the shuffle and a hot tile spreads over pixel keys, so overlapping
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import grid
 from tessera.functions.cells import is_nodata
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, lazy_arrow_udf
 from tessera.sources.validate import WEB_MERCATOR
 
 TILE_CELLS = grid.TILE_SIZE * grid.TILE_SIZE
@@ -105,40 +106,52 @@ def pair_offers(keys: DataFrame, nodata: Column | None = None, keep_window: bool
                 .withColumn("_fw", (p1 - p0 + 1).cast("int")).withColumn("_fh", (q1 - q0 + 1).cast("int"))
                 .where((F.col("_fw") > 0) & (F.col("_fh") > 0)))
 
-    def offer(k: Column) -> Column:
-        gx = base_x + F.col("_p0") + k % F.col("_fw")
-        gy = base_y + F.col("_q0") + F.floor(k / F.col("_fw"))
-        sc = F.floor((grid.pixel_center_x(gx, res) - F.col("extent.xmin")) / F.col("cell_width")) - F.col("col_off")
-        sr = F.floor((F.col("extent.ymax") - grid.pixel_center_y(gy, res)) / F.col("cell_height")) - F.col("row_off")
-        inside = (sc >= 0) & (sc < F.col("width")) & (sr >= 0) & (sr < F.col("height"))
-        v = F.get(F.col("cells"), (sr * F.col("width") + sc).cast("int"))
-        return F.when(inside & ~is_nodata(v, F.col("_nodata")), v)
-
-    frags = keys.select(
-        "layer", "zoom", "band", "tile_col", "tile_row", "file_id", "window_id",
-        "_p0", "_q0", "_fw",
-        F.transform(F.sequence(F.lit(0), F.col("_fw") * F.col("_fh") - 1), offer).alias("_vals"))
-    px = frags.select(
+    # One generated row per candidate pixel; the gather below is plain
+    # expressions, so it runs in whole-stage code generation and reads
+    # ``cells`` in place instead of copying it per pixel.
+    px = keys.select(
         "layer", "zoom", "band", "tile_col", "tile_row", "file_id", "window_id", "_p0", "_q0", "_fw",
-        F.posexplode("_vals").alias("_pos", "value")).where(F.col("value").isNotNull())
-    idx = ((F.col("_q0") + F.floor(F.col("_pos") / F.col("_fw"))) * grid.TILE_SIZE
-           + F.col("_p0") + F.col("_pos") % F.col("_fw")).cast("int")
-    cols = ["layer", "zoom", "band", "tile_col", "tile_row", idx.alias("idx"), "file_id", "value"]
+        "col_off", "row_off", "width", "height", "cells", "_nodata", "cell_width", "cell_height",
+        F.col("extent.xmin").alias("_fx"), F.col("extent.ymax").alias("_fy"),
+        F.explode(F.sequence(F.lit(0), F.col("_fw") * F.col("_fh") - 1)).alias("_k"))
+    p = F.col("_p0") + F.col("_k") % F.col("_fw")
+    q = F.col("_q0") + (F.col("_k") / F.col("_fw")).cast("int")
+    gx = F.col("tile_col").cast("long") * grid.TILE_SIZE + p
+    gy = F.col("tile_row").cast("long") * grid.TILE_SIZE + q
+    sc = F.floor((grid.pixel_center_x(gx, res) - F.col("_fx")) / F.col("cell_width")) - F.col("col_off")
+    sr = F.floor((F.col("_fy") - grid.pixel_center_y(gy, res)) / F.col("cell_height")) - F.col("row_off")
+    px = px.select("layer", "zoom", "band", "tile_col", "tile_row", "file_id", "window_id", "cells", "width",
+                   "height", "_nodata", (q * grid.TILE_SIZE + p).cast("int").alias("idx"),
+                   sc.alias("_sc"), sr.alias("_sr"))
+    inside = (F.col("_sc") >= 0) & (F.col("_sc") < F.col("width")) & (F.col("_sr") >= 0) & (F.col("_sr") < F.col("height"))
+    px = px.where(inside).select(
+        "layer", "zoom", "band", "tile_col", "tile_row", "idx", "file_id", "window_id", "_nodata",
+        F.get(F.col("cells"), (F.col("_sr") * F.col("width") + F.col("_sc")).cast("int")).alias("value"))
+    px = px.where(F.col("value").isNotNull() & ~is_nodata(F.col("value"), F.col("_nodata")))
+    cols = ["layer", "zoom", "band", "tile_col", "tile_row", "idx", "file_id", "value"]
     if keep_window:
         cols.insert(7, "window_id")
     return px.select(*cols)
 
 
-def merge_offers(offers: DataFrame, order: list[str] | None = None, with_conflicts: bool = False) -> DataFrame:
-    """Per tile pixel, the first non-null offer in ``order`` (default file_id, window_id)."""
-    order = order or ["file_id", "window_id"]
-    aggs = [F.min_by("value", F.struct(*order)).alias("value")]
+def merge_offers(offers: DataFrame, with_conflicts: bool = False) -> DataFrame:
+    """Per tile pixel, the first non-null offer in (file_id, window_id) order.
+
+    Two hash aggregates with fixed-width buffers: the first window per
+    (pixel, file), then the first file per pixel. Both combine map-side, so
+    many overlapping copies of one scene shrink before any shuffle.
+    """
+    aggs = [F.min_by("value", "window_id").alias("value")]
+    if with_conflicts:
+        aggs += [F.min("value").alias("_lo"), F.max("value").alias("_hi")]
+    per_file = offers.groupBy(*TILE_KEY, "idx", "file_id").agg(*aggs)
+    final = [F.min_by("value", "file_id").alias("value")]
     if with_conflicts:
-        aggs.append((F.min("value") != F.max("value")).alias("conflict"))
-    return offers.groupBy(*TILE_KEY, "idx").agg(*aggs)
+        final.append((F.min("_lo") != F.max("_hi")).alias("conflict"))
+    return per_file.groupBy(*TILE_KEY, "idx").agg(*final)
 
 
-@F.arrow_udf(T.ArrayType(T.DoubleType()))
+@lazy_arrow_udf(T.ArrayType(T.DoubleType()))
 def _densify(idx: pa.Array, vals: pa.Array) -> pa.Array:
     """Write sparse (index, value) lists into dense 65,536-cell tiles; gaps are null."""
     n = len(idx)

@@ -14,7 +14,7 @@ from tessera.operators import layout, resample, tiling
 from tessera.operators.codecs import encode_jpeg
 from tessera.operators.render import PNG, png_rgba
 from tessera.plans.export import write_files
-from tessera.session import broadcast_if_small, run_folder
+from tessera.session import broadcast_if_small, lazy_arrow_udf, run_folder
 from tessera.sources import scan
 from tessera.sources.tables import Tables
 from tessera.sources.validate import RASTER_CHECKS_CTE, WEB_MERCATOR, check_rasters, check_windows, file_grids, usable_windows
@@ -278,7 +278,7 @@ def duplicate_scenes(spark: SparkSession, folder: str) -> DataFrame:
     return dup.select("file_id", "scene_id", "copies")
 
 
-@F.arrow_udf(T.BinaryType())
+@lazy_arrow_udf(T.BinaryType())
 def _preview_jpeg(windows: pa.Array, out_cols: pa.Array, out_rows: pa.Array) -> pa.Array:
     """Assemble one file's reduced bands 1-3 and encode them as a colour JPEG.
 

@@ -111,6 +111,29 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = 64 << 20) -> DataFrame:
     return df
 
 
+def lazy_arrow_udf(return_type):
+    """Like ``functions.arrow_udf``, but the UDF is created on first use.
+
+    Creating a UDF needs an active SparkContext, so module-level kernels are
+    wrapped and built when a query first calls them.
+    """
+    def wrap(fn):
+        built = {}
+
+        def call(*cols):
+            if "udf" not in built:
+                from pyspark.sql import functions as F
+
+                built["udf"] = F.arrow_udf(fn, return_type)
+            return built["udf"](*cols)
+
+        call.__name__ = fn.__name__
+        call.__doc__ = fn.__doc__
+        call.func = fn
+        return call
+    return wrap
+
+
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path

@@ -13,7 +13,10 @@ from tessera.functions.cells import mask_nodata
 from tessera.functions.color import color_space_name
 from tessera.sources.validate import check_rasters, usable_windows
 
-WINDOW_EXTENT = F.struct("xmin", "ymin", "xmax", "ymax")
+
+
+def window_extent() -> F.Column:
+    return F.struct("xmin", "ymin", "xmax", "ymax")
 
 
 def read_rasters(windows: DataFrame, files: DataFrame, layer: str, band: int = 1) -> DataFrame:
@@ -24,7 +27,7 @@ def read_rasters(windows: DataFrame, files: DataFrame, layer: str, band: int = 1
     """
     w = usable_windows(windows, files).where((F.col("layer") == layer) & (F.col("band") == band))
     return w.select("layer", "file_id", "window_id", "band", F.col("crs_norm").alias("crs"),
-                    WINDOW_EXTENT.alias("extent"), "col_off", "row_off", "width", "height",
+                    window_extent().alias("extent"), "col_off", "row_off", "width", "height",
                     "cell_type", mask_nodata(F.col("cells"), F.col("nodata")).alias("cells"))
 
 
@@ -50,7 +53,7 @@ def read_multiband(windows: DataFrame, files: DataFrame, layer: str) -> DataFram
                 & (F.col("height") == F.col("_max_h")))
     return g.where(complete).select(
         "layer", "file_id", "col_off", "row_off", "width", "height", "crs",
-        WINDOW_EXTENT.alias("extent"), "cell_type",
+        window_extent().alias("extent"), "cell_type",
         F.transform("_bands", lambda b: b["cells"]).alias("bands"))
 
 

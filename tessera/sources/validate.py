@@ -61,45 +61,75 @@ def file_grids(files: DataFrame) -> DataFrame:
     return accepted_files(files).select(*GRID_COLUMNS)
 
 
-def check_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per window with ``usable`` and the first failing ``reason``.
-
-    Only ids, offsets and the length of ``cells`` are used. The repeat check
-    keeps the smallest window_id per position through a partial aggregate,
-    so a position read many times never lands in one task whole.
-    """
+def _first_checks(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """Row-local window checks against the broadcast file grid (no shuffle)."""
     grids = broadcast_if_small(
         check_rasters(files).select("file_id", "accepted", "cols", "rows", "band_count"))
-    meta = windows.select(
-        "window_id", "file_id", "band", "col_off", "row_off", "width", "height",
-        F.col("cells").isNull().alias("_failed"),
-        F.size("cells").alias("_n"))
-    w = meta.join(grids, "file_id", "left")
+    w = windows.join(grids, "file_id", "left")
     reason = (F.when(~F.coalesce(F.col("accepted"), F.lit(False)), "file_rejected")
-              .when(F.col("_failed"), "failed_read")
-              .when(F.col("_n") != F.col("width") * F.col("height"), "short_read")
+              .when(F.col("cells").isNull(), "failed_read")
+              .when(F.size("cells") != F.col("width") * F.col("height"), "short_read")
               .when((F.col("band") < 1) | (F.col("band") > F.col("band_count")), "bad_band")
               .when((F.col("col_off") < 0) | (F.col("row_off") < 0)
                     | (F.col("col_off") + F.col("width") > F.col("cols"))
                     | (F.col("row_off") + F.col("height") > F.col("rows")), "outside_file"))
-    w = w.withColumn("reason", reason)
-    first = (w.where(F.col("reason").isNull())
-             .groupBy(*WINDOW_POSITION).agg(F.min("window_id").alias("_first_id")))
-    w = w.join(first, WINDOW_POSITION, "left")
-    reason = F.when(F.col("reason").isNull() & (F.col("window_id") != F.col("_first_id")), "repeat").otherwise(F.col("reason"))
-    return w.select("window_id", "file_id", F.col("band"), "col_off", "row_off",
+    return w.withColumn("_reason0", reason).drop("accepted", "cols", "rows", "band_count")
+
+
+def repeat_reads(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """Window ids that repeat an earlier read of the same position (metadata only).
+
+    Positions are reduced with a partial aggregate, so a position read many
+    times never lands in one task whole; only repeated positions are joined
+    back to find their later reads.
+    """
+    meta = _first_checks(windows, files).where(F.col("_reason0").isNull()).select(
+        "window_id", *WINDOW_POSITION)
+    dup = (meta.groupBy(*WINDOW_POSITION).agg(F.min("window_id").alias("_first_id"), F.count("*").alias("_n"))
+           .where(F.col("_n") > 1))
+    return meta.join(dup, WINDOW_POSITION).where(F.col("window_id") != F.col("_first_id")).select("window_id")
+
+
+def check_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per window with ``usable`` and the first failing ``reason``."""
+    first = _first_checks(windows, files).select("window_id", "file_id", "band", "col_off", "row_off", "_reason0")
+    rep = repeat_reads(windows, files).withColumn("_repeat", F.lit(True))
+    w = first.join(rep, "window_id", "left")
+    reason = F.when(F.col("_reason0").isNull() & F.col("_repeat").isNotNull(), "repeat").otherwise(F.col("_reason0"))
+    return w.select("window_id", "file_id", "band", "col_off", "row_off",
                     reason.isNull().alias("usable"), reason.alias("reason"))
 
 
+_REPEATS: dict[tuple, str] = {}
+
+
+def _materialized_repeats(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """The repeat ids written once per input and application, read back with real statistics."""
+    from tessera.session import run_folder
+
+    spark = windows.sparkSession
+    key = (spark.sparkContext.applicationId, tuple(windows.inputFiles()), tuple(files.inputFiles()))
+    path = _REPEATS.get(key)
+    if path is None:
+        path = run_folder(spark, "repeat-reads")
+        repeat_reads(windows, files).write.mode("errorifexists").parquet(path)
+        _REPEATS[key] = path
+    return spark.read.parquet(path)
+
+
 def usable_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
     """Usable windows with their file's grid columns and their footprint.
 
+    Row-local checks run against the broadcast file grid; repeated reads,
+    a small set, are removed by an anti-join that is broadcast when its
+    written size proves it small. Window cells are never shuffled here.
     Footprints are in the file's CRS: xmin = file xmin + col_off * cell_width,
     ymax = file ymax - row_off * cell_height.
     """
-    ok_ids = check_windows(windows, files).where("usable").select("window_id")
+    ok = _first_checks(windows, files).where(F.col("_reason0").isNull()).drop("_reason0")
+    ok = ok.join(broadcast_if_small(_materialized_repeats(windows, files)), "window_id", "left_anti")
     grids = broadcast_if_small(file_grids(files))
-    w = windows.join(broadcast_if_small(ok_ids, 256 << 20), "window_id", "left_semi").join(grids, "file_id")
+    w = ok.join(grids, "file_id")
     xmin = F.col("extent.xmin") + F.col("col_off") * F.col("cell_width")
     ymax = F.col("extent.ymax") - F.col("row_off") * F.col("cell_height")
     return (w.withColumn("xmin", xmin)

@@ -11,10 +11,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.color import ramp_rgba
 from tessera.operators import catalog as cat
 from tessera.operators import pyramid
 from tessera.operators.render import render_jpeg as add_jpeg
+from tessera.operators.render import ramp_tile
 from tessera.operators.render import render_png as add_png
 from tessera.operators.resample import buffer_tiles as add_border
 from tessera.plans import export
@@ -142,7 +142,7 @@ def apply_color_ramp(spark: SparkSession, folder: str, steps: int = 16) -> DataF
                                         F.max(F.array_max("cells")).alias("_hi"))
     j = stored.join(broadcast_if_small(bounds), LEVEL)
     return j.select("layer", "zoom", "tile_col", "tile_row",
-                    ramp_rgba(F.col("cells"), F.col("_lo"), F.col("_hi"), steps).alias("rgba"))
+                    ramp_tile(F.col("cells"), F.col("_lo"), F.col("_hi"), steps).alias("rgba"))
 
 
 def render_png(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.cells import mask_nodata
-from tessera.functions.color import apply_lut, compose_rgba as pack_bands, layer_palettes, rgba_to_argb_cells
+from tessera.functions.color import compose_rgba as pack_bands, layer_palettes, rgba_to_argb_cells
 from tessera.operators import layout, resample, tiling
 from tessera.operators.codecs import encode_jpeg
-from tessera.operators.render import PNG, png_rgba
+from tessera.operators.render import PNG, lut_rgba, pack_tile, png_rgba
 from tessera.plans.export import write_files
 from tessera.session import broadcast_if_small, lazy_arrow_udf, run_folder
 from tessera.sources import scan
@@ -132,7 +132,7 @@ def palette_tiles(spark: SparkSession, folder: str, layer: str = "landcover", zo
     j = tiles.join(broadcast_if_small(luts), "layer", "left")
     empty = F.array().cast("array<bigint>")
     return j.select("layer", "zoom", "tile_col", "tile_row",
-                    apply_lut(F.col("cells"), F.coalesce(F.col("lut"), empty)).alias("rgba"))
+                    lut_rgba(F.col("cells"), F.coalesce(F.col("lut"), empty)).alias("rgba"))
 
 
 def apply_palette(spark: SparkSession, folder: str, layer: str = "landcover", zoom: int = 15) -> DataFrame:
@@ -150,6 +150,10 @@ def rgba_to_argb(spark: SparkSession, folder: str, layer: str = "harbor_ortho")
     return c.select("file_id", "col_off", "row_off", rgba_to_argb_cells(F.col("rgba")).alias("argb"))
 
 
+def _is_band(band: int):
+    return lambda e: e["band"] == band
+
+
 def rgb_tile_images(spark: SparkSession, folder: str, layer: str = "harbor_ortho", zoom: int = 15) -> DataFrame:
     """True-colour PNG tiles: bands 1-3 of each band-1 key packed per pixel."""
     tiles = tiling.tile_to_layout(_usable(spark, folder, layer), zoom)
@@ -158,10 +162,10 @@ def rgb_tile_images(spark: SparkSession, folder: str, layer: str = "harbor_ortho
         F.array_sort(F.collect_list(F.struct("band", "cells"))).alias("_b"))
     g = g.join(keys, ["tile_col", "tile_row"], "left_semi")
     null_band = tiling.null_tile()
-    bands = F.transform(F.sequence(F.lit(1), F.lit(3)),
-                        lambda b: F.coalesce(F.get(F.filter("_b", lambda e: e["band"] == b), 0)["cells"], null_band))
+    band = [F.coalesce(F.get(F.filter("_b", _is_band(b)), 0)["cells"], null_band) for b in (1, 2, 3)]
+    g = g.select("tile_col", "tile_row", *[c.alias(f"_c{i}") for i, c in enumerate(band)])
     return g.select("tile_col", "tile_row", F.lit(PNG).alias("media_type"),
-                    png_rgba(pack_bands(bands)).alias("image"))
+                    png_rgba(pack_tile(F.col("_c0"), F.col("_c1"), F.col("_c2"))).alias("image"))
 
 
 def _valid_cells(cells: Column, nodata: Column) -> Column:

@@ -81,30 +81,37 @@ def tile_offers(usable: DataFrame, zoom: int, nodata: Column | None = None,
     return pair_offers(window_keys(usable, zoom), nodata, keep_window)
 
 
-def pair_offers(keys: DataFrame, nodata: Column | None = None, keep_window: bool = True) -> DataFrame:
-    """Offers of (window, key) pairs; ``keys`` holds usable window rows plus zoom, tile_col, tile_row.
+def pair_rects(keys: DataFrame, nodata: Column | None = None) -> DataFrame:
+    """Add each (window, key) pair's candidate pixel rectangle _p0, _q0, _fw, _fh and _nodata.
 
-    A pixel centre takes the source cell floor((x - file xmin) / cell_width),
-    floor((file ymax - y) / cell_height) when that cell lies in the window.
-    ``nodata`` overrides the file's own sentinel (NaN is always NoData).
-    Columns: layer, zoom, band, tile_col, tile_row, idx, file_id, window_id, value.
+    The rectangle holds the tile pixels whose centres fall in the window,
+    widened by one pixel on each side; the exact per-pixel test decides.
+    Pairs whose rectangle is empty get a width or height of zero or less.
     """
     nodata = F.col("nodata") if nodata is None else nodata
     keys = keys.withColumn("_nodata", nodata.cast("double"))
-    zoom = F.col("zoom")
-    res = grid.cell_size(zoom)
+    res = grid.cell_size(F.col("zoom"))
     h = F.lit(grid.HALF_WORLD)
     base_x = F.col("tile_col").cast("long") * grid.TILE_SIZE
     base_y = F.col("tile_row").cast("long") * grid.TILE_SIZE
-    # Pixel range whose centres fall in the window, widened by one pixel on
-    # each side; the exact test below decides each pixel.
     p0 = F.greatest(_first_pixel(F.col("xmin") + h, res) - 1 - base_x, F.lit(0))
     p1 = F.least(_first_pixel(F.col("xmax") + h, res) - base_x, F.lit(grid.TILE_SIZE - 1))
     q0 = F.greatest(_first_pixel(h - F.col("ymax"), res) - 1 - base_y, F.lit(0))
     q1 = F.least(_first_pixel(h - F.col("ymin"), res) - base_y, F.lit(grid.TILE_SIZE - 1))
-    keys = (keys.withColumn("_p0", p0.cast("int")).withColumn("_q0", q0.cast("int"))
-                .withColumn("_fw", (p1 - p0 + 1).cast("int")).withColumn("_fh", (q1 - q0 + 1).cast("int"))
-                .where((F.col("_fw") > 0) & (F.col("_fh") > 0)))
+    return (keys.withColumn("_p0", p0.cast("int")).withColumn("_q0", q0.cast("int"))
+                .withColumn("_fw", (p1 - p0 + 1).cast("int")).withColumn("_fh", (q1 - q0 + 1).cast("int")))
+
+
+def pair_offers(keys: DataFrame, nodata: Column | None = None, keep_window: bool = True) -> DataFrame:
+    """Offers of (window, key) pairs; ``keys`` holds usable window rows plus zoom, tile_col, tile_row.
+
+    A pixel centre takes the source cell floor((x - file xmin) / cell_width),
+    floor((file ymax - y) / cell_height) when that cell lies in the window.
+    ``nodata`` overrides the file's own sentinel (NaN is always NoData).
+    Columns: layer, zoom, band, tile_col, tile_row, idx, file_id, window_id, value.
+    """
+    keys = pair_rects(keys, nodata).where((F.col("_fw") > 0) & (F.col("_fh") > 0))
+    res = grid.cell_size(F.col("zoom"))
 
     # One generated row per candidate pixel; the gather below is plain
     # expressions, so it runs in whole-stage code generation and reads
@@ -188,6 +195,116 @@ def assemble_tiles(pixels: DataFrame, keys: DataFrame, extra_aggs: list[Column]
     return out.withColumn("cells", densify(F.col("_px.idx"), F.col("_px.value"))).drop("_px")
 
 
+# Tiles whose fragments hold at most this many tiles' worth of pixels are
+# painted whole in one group (at most 16 x 512 KiB of values); busier tiles
+# are merged per pixel, which spreads a hot tile over its 65,536 pixel keys.
+PAINT_LIMIT = 16
+# Busy tiles are matched by a broadcast join up to this many keys; beyond it
+# Spark shuffles both sides on the tile key instead.
+BUSY_BROADCAST_KEYS = 1 << 20
+
+
+def _list_rows(values: pa.Array, dtype) -> list:
+    offsets = values.offsets.to_numpy()
+    flat = values.flatten().to_numpy(zero_copy_only=False).astype(dtype)
+    base = offsets[0]
+    return [flat[offsets[i] - base:offsets[i + 1] - base] if values[i].is_valid else None
+            for i in range(len(values))]
+
+
+@lazy_arrow_udf(T.ArrayType(T.DoubleType()))
+def _gather(zoom: pa.Array, tile_col: pa.Array, tile_row: pa.Array, p0: pa.Array, q0: pa.Array,
+            fw: pa.Array, fh: pa.Array, fx: pa.Array, fy: pa.Array, cw: pa.Array, ch: pa.Array,
+            col_off: pa.Array, row_off: pa.Array, width: pa.Array, height: pa.Array,
+            cells: pa.Array, nodata: pa.Array) -> pa.Array:
+    """Nearest-neighbour values of one pair's pixel rectangle, row-major; NaN marks no offer."""
+    scalars = [a.to_numpy(zero_copy_only=False) for a in
+               (zoom, tile_col, tile_row, p0, q0, fw, fh, fx, fy, cw, ch, col_off, row_off, width, height)]
+    nd = nodata.to_numpy(zero_copy_only=False).astype(np.float64)
+    out = []
+    for i, c in enumerate(_list_rows(cells, np.float64)):
+        z, tc, tr, a, b, w, h, x0, y0, cwi, chi, co, ro, ww, wh = (v[i] for v in scalars)
+        if c is None or w <= 0 or h <= 0:
+            out.append(None)
+            continue
+        res = 2 * grid.HALF_WORLD / 2.0 ** float(z) / float(grid.TILE_SIZE)
+        gx = int(tc) * grid.TILE_SIZE + a + np.arange(w, dtype=np.int64)
+        gy = int(tr) * grid.TILE_SIZE + b + np.arange(h, dtype=np.int64)
+        sc = np.floor((-grid.HALF_WORLD + (gx + 0.5) * res - x0) / cwi).astype(np.int64) - co
+        sr = np.floor((y0 - (grid.HALF_WORLD - (gy + 0.5) * res)) / chi).astype(np.int64) - ro
+        ok = (sr[:, None] >= 0) & (sr[:, None] < wh) & (sc[None, :] >= 0) & (sc[None, :] < ww)
+        flat = sr[:, None] * ww + sc[None, :]
+        ok &= flat < len(c)
+        v = np.full((h, w), np.nan)
+        v[ok] = c[flat[ok]]
+        if not np.isnan(nd[i]):
+            v[v == nd[i]] = np.nan
+        out.append(v.ravel())
+    return pa.array(out, type=pa.list_(pa.float64()))
+
+
+@lazy_arrow_udf(T.ArrayType(T.DoubleType()))
+def _paint(frags: pa.Array) -> pa.Array:
+    """Paint each tile's fragments in (file_id, window_id) order; the first value per pixel wins."""
+    offsets = frags.offsets.to_numpy()
+    offsets = offsets - offsets[0]
+    fid, wid, p0, q0, fw, fh, vals = frags.flatten().flatten()
+    fid, wid, p0, q0, fw, fh = (a.to_numpy(zero_copy_only=False) for a in (fid, wid, p0, q0, fw, fh))
+    values = _list_rows(vals, np.float64)
+    out = np.full((len(frags), grid.TILE_SIZE, grid.TILE_SIZE), np.nan)
+    for t in range(len(frags)):
+        lo, hi = offsets[t], offsets[t + 1]
+        tile = out[t]
+        for k in sorted(range(lo, hi), key=lambda k: (fid[k], wid[k])):
+            if values[k] is None:
+                continue
+            a, b, w, h = int(p0[k]), int(q0[k]), int(fw[k]), int(fh[k])
+            v = values[k].reshape(h, w)
+            region = tile[b:b + h, a:a + w]
+            take = np.isnan(region) & ~np.isnan(v)
+            region[take] = v[take]
+    flat = out.ravel()
+    cells = pa.array(flat, mask=np.isnan(flat))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(frags) + 1, dtype=np.int32) * TILE_CELLS), cells)
+
+
+def busy_keys(pairs: DataFrame) -> DataFrame:
+    """Tile keys whose fragments exceed PAINT_LIMIT tiles of pixels, broadcast when their count allows.
+
+    The sum reads only pair footprints and combines map-side, so a hot tile
+    costs one partial sum per task.
+    """
+    area = F.greatest(F.col("_fw"), F.lit(0)).cast("long") * F.greatest(F.col("_fh"), F.lit(0))
+    busy = (pair_rects(pairs).groupBy(*TILE_KEY).agg(F.sum(area).alias("_cells"))
+            .where(F.col("_cells") > PAINT_LIMIT * TILE_CELLS).select(*TILE_KEY))
+    return F.broadcast(busy) if busy.count() <= BUSY_BROADCAST_KEYS else busy
+
+
+def cut_pairs(pairs: DataFrame, nodata: Column | None = None) -> DataFrame:
+    """Nearest-neighbour tiles (TILE_KEY, cells) of (window, key) pairs; one row per key.
+
+    Most tiles are offered a few tiles' worth of pixels: each pair's pixel
+    rectangle is gathered by a NumPy kernel and a tile's fragments are
+    painted together, so no per-pixel rows are built. Tiles offered more
+    than PAINT_LIMIT tiles of pixels, such as piles of copies of one scene,
+    take the per-pixel merge, which never holds a whole pile in one task.
+    """
+    busy = busy_keys(pairs)
+    light = pair_rects(pairs.join(busy, TILE_KEY, "left_anti"), nodata)
+    frag = _gather(F.col("zoom"), F.col("tile_col"), F.col("tile_row"), F.col("_p0"), F.col("_q0"),
+                   F.col("_fw"), F.col("_fh"), F.col("extent.xmin"), F.col("extent.ymax"),
+                   F.col("cell_width"), F.col("cell_height"), F.col("col_off"), F.col("row_off"),
+                   F.col("width"), F.col("height"), F.col("cells"), F.col("_nodata"))
+    painted = (light.select(*TILE_KEY, F.struct("file_id", "window_id", F.col("_p0").alias("p0"),
+                                                F.col("_q0").alias("q0"), F.col("_fw").alias("fw"),
+                                                F.col("_fh").alias("fh"), frag.alias("values")).alias("_f"))
+               .groupBy(*TILE_KEY).agg(F.collect_list("_f").alias("_f"))
+               .select(*TILE_KEY, _paint(F.col("_f")).alias("cells")))
+    heavy = pairs.join(busy, TILE_KEY, "left_semi")
+    merged = assemble_tiles(merge_offers(pair_offers(heavy, nodata)), heavy)
+    return painted.unionByName(merged)
+
+
 def layer_cell_types(usable: DataFrame) -> DataFrame:
     """Each layer's common cell type, or 'mixed'."""
     return usable.groupBy("layer").agg(
@@ -209,12 +326,14 @@ def requested_tiles(usable: DataFrame, keys: DataFrame, band: int = 1) -> DataFr
     k = keys.select("layer", "zoom", "tile_col", "tile_row").distinct()
     zooms = k.select("layer", "zoom").distinct()
     w = usable.where((F.col("crs_norm") == WEB_MERCATOR) & (F.col("band") == band))
-    w = w.join(broadcast_if_small(zooms), "layer")
-    pairs = explode_keys(with_covering_rect(w, F.col("zoom")))
-    pairs = pairs.join(k, ["layer", "zoom", "tile_col", "tile_row"], "left_semi")
-    offers = pair_offers(pairs)
-    present = pairs.select(*TILE_KEY).distinct()
-    return assemble_tiles(merge_offers(offers), present)
+    # Pairs are formed and matched to the requests on footprints alone; the
+    # cells join back afterwards, so unrequested pairs never carry pixels
+    # through a shuffle.
+    meta = w.select("window_id", "layer", "xmin", "ymin", "xmax", "ymax").join(broadcast_if_small(zooms), "layer")
+    wanted = (explode_keys(with_covering_rect(meta, F.col("zoom")))
+              .join(k, ["layer", "zoom", "tile_col", "tile_row"], "left_semi")
+              .select("window_id", "zoom", "tile_col", "tile_row"))
+    return cut_pairs(w.join(wanted, "window_id"))
 
 
 def tile_to_layout(usable: DataFrame, zoom: int, nodata: Column | None = None) -> DataFrame:
@@ -223,9 +342,7 @@ def tile_to_layout(usable: DataFrame, zoom: int, nodata: Column | None = None) -
     One row per band and key in the covering rectangle of a usable window of
     that band; all-null tiles are kept.
     """
-    offers = tile_offers(usable, zoom, nodata)
-    pixels = merge_offers(offers)
-    tiles = assemble_tiles(pixels, tile_keys(usable, zoom))
+    tiles = cut_pairs(window_keys(usable, zoom), nodata)
     types = layer_cell_types(usable.where(F.col("crs_norm") == WEB_MERCATOR))
     return (tiles.join(broadcast_if_small(types), "layer", "left")
             .select("layer", "zoom", "tile_col", "tile_row", "band",

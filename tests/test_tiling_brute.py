@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import brute
+from tessera.operators import tiling
 from tessera.plans import tiling_jobs as TJ
 
 
@@ -38,8 +39,12 @@ def _keys(wins, zoom, mercator=False, band=None):
     return keys
 
 
+@pytest.mark.parametrize("paint_limit", [0, 1, 16])
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_tile_to_layout_matches_brute_force(spark, data_root, folder_name):
+def test_tile_to_layout_matches_brute_force(spark, data_root, folder_name, paint_limit, monkeypatch):
+    # 0 sends every tile through the per-pixel merge, 1 splits tiles between
+    # painting and merging, 16 paints almost all of them.
+    monkeypatch.setattr(tiling, "PAINT_LIMIT", paint_limit)
     folder = f"{data_root}/{folder_name}"
     t = brute.load(folder)
     wins, files = _layer(t, "delta_mosaic")

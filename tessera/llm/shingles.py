@@ -62,7 +62,7 @@ def _sets_of(group: list[bytes]) -> Iterator[np.ndarray]:
     last_word = np.searchsorted(starts, text_ends)
     rows = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), dtype=np.uint64)
     for i in range(SHINGLE_WORDS):
-        rows = rows * _ORDER + words[i:len(words) - SHINGLE_WORDS + 1 + i]
+        rows = rows * _ORDER + words[i:i + len(rows)]
     rows = mixed(rows)
     first = 0
     for last in last_word.tolist():

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bloom import with_maybe
 from tessera.llm.components import components
 from tessera.llm.rolling import mixed
 from tessera.llm.shingles import shingle_sets
@@ -93,7 +94,8 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
         small.append(keyed.join(large, "node", "left_anti").select("node", "doc_id", "sketch"))
         if large.isEmpty():
             return reduce(DataFrame.union, small)
-        rows = keyed.join(large.select("node"), "node", "left_semi").drop("node")
+        if level < LEVELS - 1:
+            rows = written(keyed.join(large.select("node"), "node", "left_semi").drop("node"), "branches")
     dense = keyed.join(large, "node").withColumn("blocks", F.ceil(F.col("members") / NODE_DOCS).cast("int"))
     block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -174,7 +176,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = tree_nodes(sets).repartition("node").sortWithinPartitions("node")
     lists = nodes.mapInArrow(_maybe_similar, "members array<long>").distinct()
     members = written(lists.select(F.xxhash64("members").alias("list"), F.explode("members").alias("doc_id")), "members")
-    texts = members.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    texts = with_maybe(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id").distinct())
+    texts = members.join(texts.where("_maybe").drop("_maybe"), "doc_id")
     links = texts.repartition("list").sortWithinPartitions("list", "doc_id").mapInArrow(_links, "a long, b long")
     roots = components(links).withColumnRenamed("node", "doc_id")
     classes = sets.join(roots, "doc_id", "left").select("set_a", "set_b", F.coalesce("root", "doc_id").alias("class_id"))

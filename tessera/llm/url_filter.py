@@ -1,9 +1,8 @@
 """URL filtering by host and path rules and by a list of unwanted pages.
 
 A page's address is reduced to a canonical form and looked up in a blocked
-Bloom filter of the listed ones: a hash picks one 64-bit block, four more pick bits in it.
-The filter is a table of at most a million blocks, so it is safe to broadcast
-however long the list is. Most pages end there. The possible hits alone are
+Bloom filter of the listed ones, which stays small however long the list is.
+Most pages end there. The possible hits alone are
 joined with the list itself, which removes the false ones. All steps are
 built-in expressions.
 """
@@ -13,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_BLOCKS = 1 << 20
-KEYS_PER_BLOCK = 4
+from tessera.llm.bloom import with_maybe
 
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,18 +47,6 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(*found)
 
 
-def _block_and_bits(canonical: Column, blocks: int) -> tuple[Column, Column]:
-    value = F.xxhash64(canonical)
-    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 40 + 6 * i).bitwiseAND(63).cast("int"))
-    return F.pmod(value.bitwiseAND((1 << 40) - 1), F.lit(blocks)).cast("int"), bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2)).bitwiseOR(bit(3))
-
-
-def bloom_blocks(listed: DataFrame, blocks: int) -> DataFrame:
-    """The filter of a table of ``canonical`` urls: rows (block, bits), ``blocks`` at most."""
-    block, bits = _block_and_bits(F.col("canonical"), blocks)
-    return listed.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
-
-
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` (allow or block) to pages with a url.
 
@@ -70,13 +56,10 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]
     """
     pages = pages.drop("host", "path", "rule", "listed", "verdict")
     listed = listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical != ''").distinct()
-    blocks = min(listed.count() // KEYS_PER_BLOCK + 1, MOST_BLOCKS)
-    block, bits = _block_and_bits(F.col("canonical"), blocks)
     rule = matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>")
     read = (pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-            .withColumns({"_rule": rule, "canonical": canonical_url(F.col("url"))}).withColumn("block", block))
-    probed = (read.join(F.broadcast(bloom_blocks(listed, blocks).withColumnRenamed("bits", "_set")), "block", "left")
-              .withColumn("_maybe", F.coalesce(F.col("_set").bitwiseAND(bits) == bits, F.lit(False)) & F.col("_rule").isNull()))
+            .withColumns({"_rule": rule, "canonical": canonical_url(F.col("url"))}))
+    probed = with_maybe(read, "canonical", listed).withColumn("_maybe", F.col("_maybe") & F.col("_rule").isNull())
     sure = probed.where("not _maybe").withColumn("listed", F.lit(False))
     maybe = probed.where("_maybe").join(listed.withColumn("listed", F.lit(True)), "canonical", "left")
     both = sure.unionByName(maybe.withColumn("listed", F.coalesce("listed", F.lit(False))))

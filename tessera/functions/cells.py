@@ -31,17 +31,20 @@ def count_masked(cells: Column, nodata) -> Column:
     return F.size(F.filter(cells, lambda v: v.isNotNull() & is_nodata(v, nodata))).cast("int")
 
 
+def _truncated(v: Column) -> Column:
+    """The value without its fraction, as a double of any size; NaN gives 0."""
+    return F.nanvl(v - v % F.lit(1.0), F.lit(0.0))
+
+
 def to_int8_wrap(v: Column) -> Column:
     """Signed 8-bit wrap: truncate, wrap into -128..127; -128 is NoData."""
-    t = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
-    w = F.pmod(t + 128, F.lit(256)) - 128
+    w = F.pmod(_truncated(v) + 128, F.lit(256.0)) - 128
     return F.when(w == -128, F.lit(None)).otherwise(w.cast("double"))
 
 
 def to_int8_clamp(v: Column) -> Column:
     """Signed 8-bit clamp: truncate and limit to -127..127."""
-    t = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
-    return F.least(F.greatest(t, F.lit(-127)), F.lit(127)).cast("double")
+    return _truncated(F.least(F.greatest(v, F.lit(-127.0)), F.lit(127.0)))
 
 
 def convert_int8(cells: Column, overflow: str = "wrap") -> Column:

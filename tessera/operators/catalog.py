@@ -13,8 +13,6 @@ zoom so that one level is read or replaced by partition pruning alone:
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +75,24 @@ def write_tiles(tiles: DataFrame, store: str) -> None:
      .partitionBy(*LEVEL, "block").parquet(f"{store}/tiles"))
 
 
+def clear_other_blocks(tiles: DataFrame, levels: DataFrame, store: str) -> None:
+    """Empty the stored blocks of ``levels`` in which ``tiles`` has no tile any more.
+
+    Each gets one row without a key, which readers skip, by the same overwrite
+    of single partitions that writes tiles. Only block numbers are compared.
+    """
+    spark = tiles.sparkSession
+    block = ["layer", "zoom", "block"]
+    now = tiles.select(*LEVEL, block_of(F.col("tile_col"), F.col("tile_row")).alias("block"))
+    old = read_store_tiles(spark, store, with_block=True).select(*block).distinct()
+    gone = old.join(levels.select(*LEVEL), LEVEL, "left_semi").join(now.distinct(), block, "left_anti").collect()
+    if gone:
+        rows = spark.createDataFrame(gone, T.StructType([f for f in STORE_TILES if f.name in block]))
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_TILES if f.name not in block]
+        (rows.select(*empty, *block).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*block).parquet(f"{store}/tiles"))
+
+
 def write_catalog(rows: DataFrame, store: str) -> None:
     """Write catalog rows for their levels (after the tiles, so readers never see a level early)."""
     (rows.select(*CATALOG_COLUMNS).coalesce(1)
@@ -88,7 +104,7 @@ STORE_TILES = T.StructType(LAYER_TILES.fields + [T.StructField("block", T.LongTy
 
 
 def read_store_tiles(spark: SparkSession, store: str, with_block: bool = False) -> DataFrame:
-    t = spark.read.schema(STORE_TILES).parquet(f"{store}/tiles")
+    t = spark.read.schema(STORE_TILES).parquet(f"{store}/tiles").where(F.col("tile_col").isNotNull())
     return t if with_block else t.drop("block")
 
 
@@ -116,6 +132,7 @@ def write_layer(tiles: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
     levels = catalog_levels(catalog)
     stored = catalogued_tiles(tiles, levels)
     write_tiles(stored, store)
+    clear_other_blocks(stored, levels, store)
     write_catalog(levels, store)
     written = read_store_tiles(spark, store).join(levels.select(*LEVEL), LEVEL, "left_semi")
     return level_summary(written, read_store_catalog(spark, store).join(levels.select(*LEVEL), LEVEL, "left_semi"))
@@ -211,11 +228,3 @@ def cell_statistics(stored: DataFrame) -> DataFrame:
         F.min("_lo").alias("min_value"), F.max("_hi").alias("max_value"))
     return g.select("layer", "zoom", "band", "tiles", "data_cells", "null_cells", "min_value", "max_value",
                     F.when(F.col("data_cells") > 0, F.col("_sum") / F.col("data_cells")).alias("mean_value"))
-
-
-def catalog_row(layer: str, zoom: int, cell_type: str, attributes: dict[str, str] | None = None,
-                written_at: datetime | None = None) -> dict:
-    """A catalog row for a level the engine wrote itself."""
-    return {"layer": layer, "zoom": zoom, "key_type": "SpatialKey", "value_type": "Tile",
-            "crs": "EPSG:3857", "cell_type": cell_type, "tile_size": grid.TILE_SIZE,
-            "attributes": attributes or {}, "written_at": written_at or datetime.now(timezone.utc)}

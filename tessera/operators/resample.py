@@ -157,9 +157,10 @@ def reduce_nearest(usable: DataFrame, factor: int) -> DataFrame:
         v = F.get(F.col("cells"), (sr * F.col("width") + sc).cast("int"))
         return F.when(~is_nodata(v, F.col("nodata")), v)
 
+    # The cells are taken before the columns that ``cell`` reads get their reduced values.
+    w = w.withColumn("_cells", F.transform(F.sequence(F.lit(0), F.col("_w") * F.col("_h") - 1), cell))
     return w.select("file_id", "band", F.col("_i0").alias("col_off"), F.col("_j0").alias("row_off"),
-                    F.col("_w").alias("width"), F.col("_h").alias("height"),
-                    F.transform(F.sequence(F.lit(0), F.col("_w") * F.col("_h") - 1), cell).alias("cells"))
+                    F.col("_w").alias("width"), F.col("_h").alias("height"), F.col("_cells").alias("cells"))
 
 
 def window_checksums(reduced: DataFrame, grid_cols: Column) -> DataFrame:

@@ -34,18 +34,19 @@ def write_layer(spark: SparkSession, folder: str) -> DataFrame:
     return cat.write_layer(t.layer_tiles, t.layer_catalog, run_folder(spark, "store"))
 
 
-def stored_copy(spark: SparkSession, folder: str) -> str:
-    """Write the folder's catalogued levels to a fresh store and return its path."""
+def stored_level(spark: SparkSession, folder: str, layer: str, zoom: int) -> str:
+    """Write one catalogued level of the folder to a fresh store and return its path."""
     t = Tables(spark, folder)
     store = run_folder(spark, "store")
-    cat.write_layer(t.layer_tiles, t.layer_catalog, store)
+    level = (F.col("layer") == layer) & (F.col("zoom") == zoom)
+    cat.write_layer(t.layer_tiles.where(level), t.layer_catalog.where(level), store)
     return store
 
 
 def read_layer(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14,
                bounds: tuple[int, int, int, int] | None = None) -> DataFrame:
-    """Store the catalogued levels, then read one level back by partition pruning."""
-    return cat.read_layer(spark, stored_copy(spark, folder), layer, zoom, bounds)
+    """Store one catalogued level and read it back by partition pruning."""
+    return cat.read_layer(spark, stored_level(spark, folder, layer, zoom), layer, zoom, bounds)
 
 
 def layer_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,10 +130,9 @@ def build_pyramid(spark: SparkSession, folder: str, min_zoom: int = 0) -> DataFr
     t = Tables(spark, folder)
     store = run_folder(spark, "pyramid")
     levels = build_store_pyramid(t.layer_tiles, t.layer_catalog, store, min_zoom)
-    built = cat.read_store_tiles(spark, store)
     if not levels:
-        return pyramid.tile_stats(built.limit(0))
-    return pyramid.tile_stats(built)
+        return pyramid.tile_stats(t.layer_tiles.select(*pyramid.LEVEL_COLUMNS).limit(0))
+    return pyramid.tile_stats(cat.read_store_tiles(spark, store))
 
 
 def apply_color_ramp(spark: SparkSession, folder: str, steps: int = 16) -> DataFrame:
@@ -170,28 +170,27 @@ def export_images(spark: SparkSession, folder: str, layer: str = "coast_basemap"
         (F.col("layer") == layer) & (F.col("zoom") == zoom))
     images = add_png(stored).withColumn("path", export.template_path(template))
     keep = ["layer", "zoom", "tile_col", "tile_row"]
-    return export.export_images(images, keep, f"{out}/files", f"{out}/manifest")
+    return export.export_images(images, keep, f"{out}/files")
 
 
 def export_layer_images(spark: SparkSession, folder: str, layer: str = "coast_basemap",
-                        template: str = "{layer}/{z}-{x}-{y}.png") -> DataFrame:
+                        template: str = "{layer}/{z}-{x}-{y}.png", out: str | None = None) -> DataFrame:
     """Build the layer's missing coarser levels, then write one PNG per tile and zoom."""
     t = Tables(spark, folder)
-    out = run_folder(spark, "layer-export")
+    out, store = out or run_folder(spark, "layer-export"), run_folder(spark, "pyramid")
     tiles = t.layer_tiles.where(F.col("layer") == layer)
     catalog = t.layer_catalog.where(F.col("layer") == layer)
-    build_store_pyramid(tiles, catalog, f"{out}/store")
-    base = cat.catalogued_tiles(tiles, catalog).select(*pyramid.LEVEL_COLUMNS)
-    built = cat.read_store_tiles(spark, f"{out}/store").select(*pyramid.LEVEL_COLUMNS)
-    everything = base.unionByName(built)
+    everything = cat.catalogued_tiles(tiles, catalog).select(*pyramid.LEVEL_COLUMNS)
+    if build_store_pyramid(tiles, catalog, store):
+        everything = everything.unionByName(cat.read_store_tiles(spark, store).select(*pyramid.LEVEL_COLUMNS))
     images = add_png(everything).withColumn("path", export.template_path(template))
     keep = ["layer", "zoom", "tile_col", "tile_row"]
-    return export.export_images(images, keep, f"{out}/files", f"{out}/manifest")
+    return export.export_images(images, keep, f"{out}/files")
 
 
 def read_back_layer(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14) -> DataFrame:
     """Header, attribute names and a PNG preview of the first tile of one stored level."""
-    store = stored_copy(spark, folder)
+    store = stored_level(spark, folder, layer, zoom)
     catalog = cat.read_store_catalog(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
     tiles = cat.read_store_tiles(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
     first = cat.first_tiles(tiles, catalog).withColumn("width", F.lit(256)).withColumn("height", F.lit(256))

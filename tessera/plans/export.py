@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import local_path
+from tessera.session import local_path, run_folder
 
 MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType())])
 
@@ -64,13 +64,14 @@ def write_files(images: DataFrame, base: str, keep: list[str] | None = None) ->
     return images.select(*keep, "path", "image").mapInPandas(_writer(base, keep), schema)
 
 
-def export_images(images: DataFrame, keep: list[str], base: str, manifest_path: str) -> DataFrame:
-    """Write images under ``base`` and then the manifest; returns the manifest read back.
+def export_images(images: DataFrame, keep: list[str], base: str) -> DataFrame:
+    """Write images under ``base``, over those of an earlier run; returns this run's manifest.
 
     Rows must carry ``path`` (relative to ``base``) and ``image``.
     """
     spark = images.sparkSession
-    write_files(images, base, keep).write.mode("errorifexists").parquet(manifest_path)
+    manifest_path = run_folder(spark, "manifest")
+    write_files(images, base, keep).write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 
 

@@ -13,7 +13,7 @@ from tessera.functions.color import compose_rgba as pack_bands, layer_palettes,
 from tessera.operators import layout, resample, tiling
 from tessera.operators.codecs import encode_jpeg
 from tessera.operators.render import PNG, lut_rgba, pack_tile, png_rgba
-from tessera.plans.export import write_files
+from tessera.plans.export import export_images
 from tessera.session import broadcast_if_small, lazy_arrow_udf, run_folder
 from tessera.sources import scan
 from tessera.sources.tables import Tables
@@ -305,7 +305,7 @@ def _preview_jpeg(windows: pa.Array, out_cols: pa.Array, out_rows: pa.Array) ->
     return pa.array(out, type=pa.binary())
 
 
-def half_resolution_previews(spark: SparkSession, folder: str, factor: int = 2) -> DataFrame:
+def half_resolution_previews(spark: SparkSession, folder: str, factor: int = 2, out: str | None = None) -> DataFrame:
     """A half-resolution true-colour JPEG per accepted three-band file, written as files."""
     t = Tables(spark, folder)
     u = usable_windows(t.raster_windows, t.raster_files).where((F.col("band_count") >= 3) & (F.col("band") <= 3))
@@ -318,9 +318,7 @@ def half_resolution_previews(spark: SparkSession, folder: str, factor: int = 2)
     images = files.select("file_id", "out_cols", "out_rows",
                           _preview_jpeg(F.col("_w"), F.col("out_cols"), F.col("out_rows")).alias("image"),
                           F.format_string("previews/%d.jpg", F.col("file_id")).alias("path"))
-    out = run_folder(spark, "previews")
-    write_files(images, out, ["file_id", "out_cols", "out_rows"]).write.mode("errorifexists").parquet(f"{out}/_manifest")
-    return spark.read.parquet(f"{out}/_manifest").select("file_id", "out_cols", "out_rows", "path", "bytes")
+    return export_images(images, ["file_id", "out_cols", "out_rows"], out or run_folder(spark, "previews"))
 
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, run_folder
 
-# Compressions the private GeoTIFF reader decodes.
+# Compressions whose windows can be read.
 SUPPORTED_COMPRESSIONS = ("none", "deflate", "lzw", "packbits")
 # CRSs the engine can place on the Web Mercator grid.
 SUPPORTED_CRS = ("EPSG:3857", "EPSG:4326")
@@ -100,20 +100,11 @@ def check_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
                     reason.isNull().alias("usable"), reason.alias("reason"))
 
 
-_REPEATS: dict[tuple, str] = {}
-
-
-def _materialized_repeats(windows: DataFrame, files: DataFrame) -> DataFrame:
-    """The repeat ids written once per input and application, read back with real statistics."""
-    from tessera.session import run_folder
-
+def _written_repeats(windows: DataFrame, files: DataFrame) -> DataFrame:
+    """The repeat ids as a written table, whose true size lets Spark broadcast it."""
     spark = windows.sparkSession
-    key = (spark.sparkContext.applicationId, tuple(windows.inputFiles()), tuple(files.inputFiles()))
-    path = _REPEATS.get(key)
-    if path is None:
-        path = run_folder(spark, "repeat-reads")
-        repeat_reads(windows, files).write.mode("errorifexists").parquet(path)
-        _REPEATS[key] = path
+    path = run_folder(spark, "repeat-reads")
+    repeat_reads(windows, files).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -127,7 +118,7 @@ def usable_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
     ymax = file ymax - row_off * cell_height.
     """
     ok = _first_checks(windows, files).where(F.col("_reason0").isNull()).drop("_reason0")
-    ok = ok.join(broadcast_if_small(_materialized_repeats(windows, files)), "window_id", "left_anti")
+    ok = ok.join(broadcast_if_small(_written_repeats(windows, files)), "window_id", "left_anti")
     grids = broadcast_if_small(file_grids(files))
     w = ok.join(grids, "file_id")
     xmin = F.col("extent.xmin") + F.col("col_off") * F.col("cell_width")
@@ -138,10 +129,6 @@ def usable_windows(windows: DataFrame, files: DataFrame) -> DataFrame:
             .withColumn("ymin", ymax - F.col("height") * F.col("cell_height")))
 
 
-def quarantine_rasters(files: DataFrame) -> DataFrame:
-    return check_rasters(files).where(~F.col("accepted"))
-
-
 # Reference SQL (DuckDB) for the checks above: accepted files, window checks
 # and usable windows with footprints, as common table expressions that the
 # reference queries of other jobs build on.

@@ -133,11 +133,11 @@ def test_export_images_rerun_overwrites(spark, small):
     from tessera.session import run_folder
 
     out = run_folder(spark, "test-export")
-    first = C.export_images(spark, small, out=out + "/a")
-    again = C.export_images(spark, small, out=out + "/b")
+    first = C.export_images(spark, small, out=out)
+    again = C.export_images(spark, small, out=out)
     rows = first.collect()
     assert rows and sorted((r.path, r.bytes) for r in rows) == sorted((r.path, r.bytes) for r in again.collect())
-    base = out.replace("file:", "") + "/a/files"
+    base = out.replace("file:", "") + "/files"
     for r in rows:
         assert os.path.getsize(f"{base}/{r.path}") == r.bytes
         assert not any(".part-" in n for n in os.listdir(os.path.dirname(f"{base}/{r.path}")))

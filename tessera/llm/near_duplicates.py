@@ -68,11 +68,11 @@ def profile_documents(docs: DataFrame) -> DataFrame:
                     sketches.append(mixed(tokens).astype(np.uint8).tobytes())
                 else:
                     hashes.append((0, 0))
-                    paths.append([])
+                    paths.append(np.zeros(0, dtype=np.uint64))
                     sketches.append(b"")
             low, high = np.array(hashes, dtype=np.uint64).view(np.int64).T
             lengths = np.cumsum([0, *map(len, paths)])
-            flat = np.concatenate(paths).astype(np.uint64).view(np.int64)
+            flat = np.concatenate(paths).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low.copy()), pa.array(high.copy()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat)), pa.array(sketches, pa.binary())],

@@ -88,7 +88,7 @@ class _Group:
         borders = np.cumsum([0, *map(len, self.pieces)])
         places, anchors, zones = find_anchors(b"".join(self.pieces), borders)
         text = np.searchsorted(borders, places, side="right") - 1
-        doc, at, low, high = np.array(self.rows, dtype=np.int64)[text].T
+        doc, at, low, high = np.array(self.rows, dtype=np.int64).reshape(-1, 4)[text].T
         places = places - borders[text]
         whole = (places >= low) & (places <= high)
         return doc[whole], (places + at)[whole], anchors[whole], zones[whole]

@@ -38,7 +38,7 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 find_chunks = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 CACHED_PIECE_CHARS = 48
 CACHED_PAIRS = 1_000_000
 
@@ -173,7 +173,10 @@ class _Pieces(dict):
         self.encoder = encoder
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for piece in self.encoder.find_pieces(chunk) for i in self.encoder.encode_piece(piece.encode())]
+        if chunk[chunk[0] == " ":].isalpha():  # a word is one match of the split pattern
+            ids = self.encoder.encode_piece(chunk.encode())
+        else:
+            ids = [i for piece in self.encoder.find_pieces(chunk) for i in self.encoder.encode_piece(piece.encode())]
         packed = pack("<%dI" % len(ids), *ids)
         if len(chunk) <= CACHED_PIECE_CHARS:
             self[chunk] = packed

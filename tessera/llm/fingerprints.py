@@ -25,25 +25,28 @@ SLICE_BYTES = 8 << 20
 MOST_SLICES = 20_000
 
 _EMPTY = np.uint64(np.iinfo(np.uint64).max)
+#: The bins that each empty bin tries one after the other.
+_PICKS = (mixed(np.arange(8 * BINS * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int16).reshape(-1, BINS)
 
 
 def bin_minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash in each bin, empty bins filled from others; shingles are sorted distinct hashes."""
     bins = np.full(BINS, _EMPTY)
-    number, first = np.unique(shingles // np.uint64(2 ** 64 // BINS), return_index=True)
-    bins[number.astype(np.int64)] = shingles[first]
-    empty, attempt = np.flatnonzero(bins == _EMPTY), 0
+    number = (shingles // np.uint64(2 ** 64 // BINS)).astype(np.int64)
+    bins[number[::-1]] = shingles[::-1]  # of a bin's hashes the first, the smallest, is written last
     full = bins != _EMPTY
-    while len(empty):
-        attempt += 1
-        if attempt > 64 * BINS:  # a handful of full bins that no pick has met: take the next one round
-            places = np.flatnonzero(full)
-            bins[empty] = bins[places[np.searchsorted(places, empty) % len(places)]]
-            break
-        picked = (mixed(empty.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(attempt)) % np.uint64(BINS)).astype(np.int64)
-        hit = full[picked]
-        bins[empty[hit]] = bins[picked[hit]]
-        empty = empty[~hit]
+    empty = np.flatnonzero(~full)
+    tried = 0
+    while len(empty) and tried < len(_PICKS):
+        picks = _PICKS[tried:4 * tried + 8, empty]
+        hits = full[picks]
+        hit = hits.any(axis=0)
+        bins[empty[hit]] = bins[picks[hits.argmax(axis=0)[hit], np.flatnonzero(hit)]]
+        empty, tried = empty[~hit], 4 * tried + 8
+    if not len(empty):
+        return bins
+    places = np.flatnonzero(full)  # bins that no pick has met take the next full one
+    bins[empty] = bins[places[np.searchsorted(places, empty) % len(places)]]
     return bins
 
 

@@ -228,8 +228,8 @@ def _gather(zoom: pa.Array, tile_col: pa.Array, tile_row: pa.Array, p0: pa.Array
             out.append(None)
             continue
         res = 2 * grid.HALF_WORLD / 2.0 ** float(z) / float(grid.TILE_SIZE)
-        gx = int(tc) * grid.TILE_SIZE + a + np.arange(w, dtype=np.int64)
-        gy = int(tr) * grid.TILE_SIZE + b + np.arange(h, dtype=np.int64)
+        gx = int(tc) * grid.TILE_SIZE + int(a) + np.arange(w, dtype=np.int64)
+        gy = int(tr) * grid.TILE_SIZE + int(b) + np.arange(h, dtype=np.int64)
         sc = np.floor((-grid.HALF_WORLD + (gx + 0.5) * res - x0) / cwi).astype(np.int64) - co
         sr = np.floor((y0 - (grid.HALF_WORLD - (gy + 0.5) * res)) / chi).astype(np.int64) - ro
         ok = (sr[:, None] >= 0) & (sr[:, None] < wh) & (sc[None, :] >= 0) & (sc[None, :] < ww)
@@ -316,23 +316,46 @@ def tile_keys(usable: DataFrame, zoom: int) -> DataFrame:
     return covering_keys(usable, zoom).select(*TILE_KEY).distinct()
 
 
+def requested_pairs(windows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs of window_id and the distinct requested keys (layer, zoom, tile_col, tile_row) that each window touches.
+
+    Far above the source resolution one window covers millions of keys. Windows
+    and requests therefore meet at an ancestor key of about a window's size, of
+    which a window covers four or so at any zoom; the covering rectangle at the
+    requested zoom then decides.
+    """
+    span = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    widest = windows.groupBy("layer").agg(F.max(span).alias("_widest"))
+    fitting = F.floor(F.log2(F.lit(2 * grid.HALF_WORLD)) - F.log2(F.col("_widest")))
+    steps = F.greatest(F.col("zoom") - F.greatest(fitting, F.lit(0)), F.lit(0)).cast("int")
+    levels = broadcast_if_small(keys.select("layer", "zoom").distinct().join(widest, "layer")
+                                .select("layer", "zoom", steps.alias("_steps")))
+
+    def ancestor(key: str) -> Column:
+        return F.call_function("shiftright", F.col(key), F.col("_steps"))
+
+    ends = ["min_col", "max_col", "min_row", "max_row"]
+    covered = with_covering_rect(windows.join(levels, "layer"), F.col("zoom")).withColumn("_rect", F.struct(*ends))
+    covered = (explode_keys(covered.withColumns({c: ancestor(c) for c in ends}))
+               .select("window_id", "layer", "zoom", "_rect", F.col("tile_col").alias("_up_col"), F.col("tile_row").alias("_up_row")))
+    asked = keys.join(levels, ["layer", "zoom"]).select(
+        *keys.columns, ancestor("tile_col").alias("_up_col"), ancestor("tile_row").alias("_up_row"))
+    touches = (F.col("tile_col").between(F.col("_rect.min_col"), F.col("_rect.max_col"))
+               & F.col("tile_row").between(F.col("_rect.min_row"), F.col("_rect.max_row")))
+    return (covered.join(asked, ["layer", "zoom", "_up_col", "_up_row"]).where(touches)
+            .select("window_id", "zoom", "tile_col", "tile_row"))
+
+
 def requested_tiles(usable: DataFrame, keys: DataFrame, band: int = 1) -> DataFrame:
     """Nearest-neighbour tiles for requested (layer, zoom, tile_col, tile_row) keys only.
 
-    Windows are paired with the keys they touch at each requested zoom of
-    their layer and semi-joined to the requests before any pixel is read,
-    so only requested tiles are cut, each once.
+    Windows are matched to the requests on footprints alone; the cells join
+    back afterwards, so unrequested pairs never carry pixels through a shuffle
+    and each requested tile is cut once.
     """
-    k = keys.select("layer", "zoom", "tile_col", "tile_row").distinct()
-    zooms = k.select("layer", "zoom").distinct()
     w = usable.where((F.col("crs_norm") == WEB_MERCATOR) & (F.col("band") == band))
-    # Pairs are formed and matched to the requests on footprints alone; the
-    # cells join back afterwards, so unrequested pairs never carry pixels
-    # through a shuffle.
-    meta = w.select("window_id", "layer", "xmin", "ymin", "xmax", "ymax").join(broadcast_if_small(zooms), "layer")
-    wanted = (explode_keys(with_covering_rect(meta, F.col("zoom")))
-              .join(k, ["layer", "zoom", "tile_col", "tile_row"], "left_semi")
-              .select("window_id", "zoom", "tile_col", "tile_row"))
+    wanted = requested_pairs(w.select("window_id", "layer", "xmin", "ymin", "xmax", "ymax"),
+                             keys.select("layer", "zoom", "tile_col", "tile_row").distinct())
     return cut_pairs(w.join(wanted, "window_id"))
 
 

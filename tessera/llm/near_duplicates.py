@@ -10,9 +10,11 @@ missed once in thousands of times.
 - Documents with equal sets are joined first and travel as one.
 - Small nodes are compared by short sketches. Members that may be similar are
   then compared by their full sets, so every link is exact.
-- A group of copies so alike that its nodes stay large after all levels is
-  dealt into blocks by another hash, each with the node's central document,
-  and dealt anew in every tree. No document is left out.
+- Nodes that stay large after all levels hold copies of one text, or texts over
+  one template. Those that share members form a family. Members are linked to
+  their node's central document first; then every pair of the family that this
+  has not joined is compared by full sets, in blocks. Copies of one text
+  need little more than the first step, so only templates take quadratic time.
 - Within a node a document needs only one link into its component, so the
   number of links never exceeds the number of members.
 """
@@ -35,9 +37,11 @@ from tessera.llm.tables import complete_runs, written
 from tessera.session import ship_package
 
 PERCENT = 75
-TREES = 12
-LEVELS = 5
+TREES = 20
+LEVELS = 3
 NODE_DOCS = 256
+#: Large families are compared in blocks of up to so many documents.
+BLOCK_DOCS = 2048
 #: Share of equal sketch entries from which two documents are compared in full:
 #: 3.5 standard deviations below the threshold.
 MAYBE = 0.55
@@ -82,25 +86,25 @@ def profile_documents(docs: DataFrame) -> DataFrame:
         profile, "doc_id long, n_shingles long, set_a long, set_b long, paths array<long>, sketch binary")
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, doc_id, sketch): the small node that each tree leaves a document in."""
+def tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The node that each tree leaves a document in.
+
+    Rows (node, doc_id, sketch) for small nodes, and (doc_id, centre) with the
+    central document of nodes that are still large, if there are any.
+    """
     rows = sets.select("doc_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths")
     rows = rows.withColumn("path", F.slice("paths", F.col("tree") * LEVELS + 1, LEVELS)).drop("paths")
     small = []
     for level in range(LEVELS):
         keyed = rows.withColumn("node", F.xxhash64("tree", F.col("path")[level]))
-        large = written(keyed.groupBy("node").agg(F.count("*").alias("members"), F.min(F.xxhash64("doc_id")).alias("centre"))
+        large = written(keyed.groupBy("node").agg(F.count("*").alias("members"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"))
                         .where(F.col("members") > NODE_DOCS), "nodes")
         small.append(keyed.join(large, "node", "left_anti").select("node", "doc_id", "sketch"))
         if large.isEmpty():
-            return reduce(DataFrame.union, small)
+            return reduce(DataFrame.union, small), None
         if level < LEVELS - 1:
             rows = written(keyed.join(large.select("node"), "node", "left_semi").drop("node"), "branches")
-    dense = keyed.join(large, "node").withColumn("blocks", F.ceil(F.col("members") / NODE_DOCS).cast("int"))
-    block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("blocks")).cast("int")
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dense = dense.withColumn("block", F.explode(F.when(F.xxhash64("doc_id") == F.col("centre"), everywhere).otherwise(F.array(block))))
-    return reduce(DataFrame.union, small, dense.select(F.xxhash64("node", "block").alias("node"), "doc_id", "sketch"))
+    return reduce(DataFrame.union, small), keyed.join(large, "node").select("doc_id", "centre").distinct()
 
 
 def joined(alike: np.ndarray) -> list[np.ndarray]:
@@ -161,6 +165,114 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.tobytes() for s in shingle_sets(t.as_py() for t in batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+
+def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether two shingle sets reach the threshold."""
+    found = []
+    for a, b in zip(left, right):
+        a, b = (np.frombuffer(x.as_py(), dtype=np.uint64) for x in (a, b))
+        common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+        found.append(100 * common >= PERCENT * (len(a) + len(b) - common))
+    return pa.array(found, pa.bool_())
+
+
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right, by products of presence tables."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)))
+    if not len(shared):
+        return common
+    sides = []
+    for sets in (left, right):
+        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.minimum(np.searchsorted(shared, flat), len(shared) - 1)
+        held = np.flatnonzero(shared[place] == flat)
+        held = held[np.argsort(place[held], kind="stable")]
+        sides.append((len(sets), owner[held], place[held]))
+    for at in range(0, len(shared), width):
+        tables = []
+        for n, owner, place in sides:
+            first, last = np.searchsorted(place, [at, at + width])
+            tables.append(np.zeros((n, min(width, len(shared) - at)), dtype=np.float32))
+            tables[-1][owner[first:last], place[first:last] - at] = 1
+        common += tables[0] @ tables[1].T
+    return common
+
+
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) out of a table of likeness that connect all that the table connects, without circles."""
+    rows, columns, found = alike.any(axis=1), alike.any(axis=0), []
+    while rows.any():
+        queue = [int(rows.argmax())]
+        rows[queue[0]] = False
+        while queue:
+            near = np.flatnonzero(alike[row := queue.pop()] & columns)
+            columns[near] = False
+            found += [(row, c) for c in near.tolist()]
+            if len(near):
+                through = alike[:, near]
+                more = np.flatnonzero(through.any(axis=1) & rows)
+                rows[more] = False
+                found += zip(more.tolist(), near[through[more].argmax(axis=1)].tolist())
+                queue += more.tolist()
+    return found
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact links between the two sides of each block."""
+    for table, edges in complete_runs(batches, "block"):
+        for at, end in zip(edges[:-1], edges[1:]):
+            part = table.slice(at, end - at)
+            docs, apart = part.column("doc_id").to_numpy(), part.column("apart").to_numpy()
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in part.column("shingles").to_pylist()]
+            left, right = np.flatnonzero(apart), np.flatnonzero(~apart)
+            if not len(left) or not len(right):
+                continue
+            sizes = np.array([len(s) for s in sets])
+            common = common_shingles([sets[i] for i in left], [sets[i] for i in right])
+            found = spanning_links(100 * common >= PERCENT * (sizes[left][:, None] + sizes[right] - common))
+            yield pa.RecordBatch.from_arrays([pa.array([docs[left[a]] for a, _ in found], pa.int64()),
+                                              pa.array([docs[right[b]] for _, b in found], pa.int64())], ["a", "b"])
+
+
+def family_links(docs: DataFrame, dense: DataFrame) -> DataFrame:
+    """Exact links (a, b) among the members of large nodes, given as rows (doc_id, centre).
+
+    The members that links to centres join to the largest part of a family need
+    no comparison with each other. All others are compared with the whole family.
+    """
+    dense = written(dense, "dense")
+    members = dense.select("doc_id").distinct()
+    texts = with_maybe(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members).where("_maybe").drop("_maybe")
+    sets = written(texts.join(members, "doc_id", "left_semi").mapInArrow(_with_shingles, "doc_id long, shingles binary"), "shingles")
+    centres = written(sets.join(dense.select(F.col("centre").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                      .select(F.col("doc_id").alias("centre"), F.col("shingles").alias("central")), "centres")
+    pairs = dense.where("doc_id != centre").join(sets, "doc_id").join(centres, "centre")
+    central = written(pairs.where(F.arrow_udf(_similar, "boolean")("shingles", "central"))
+                      .select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), "central-links")
+    for name, links in (("family", dense), ("part", central)):
+        roots = components(links).select(F.col("node").alias("doc_id"), "root")
+        members = members.join(roots, "doc_id", "left").withColumn(name, F.coalesce("root", "doc_id")).drop("root")
+    members = written(members, "families")
+    families = (members.groupBy("family", "part").count().groupBy("family")
+                .agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.sum("count").alias("n"), F.max("count").alias("joined"))
+                .where("n > joined"))
+    blocks = lambda n: F.least(F.ceil(n / NODE_DOCS), F.greatest(F.lit(16), F.ceil(n / BLOCK_DOCS))).cast("int")
+    families = written(families.select("family", "largest", blocks(F.col("n") - F.col("joined")).alias("rows"), blocks(F.col("n")).alias("columns")), "open")
+    members = members.join(families, "family")
+    side = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = members.where("part != largest").select("doc_id", F.lit(True).alias("apart"), "family", side("rows").alias("row"), every("columns").alias("column"))
+    right = members.select("doc_id", F.lit(False).alias("apart"), "family", every("rows").alias("row"), side("columns").alias("column"))
+    dealt = left.union(right).select("doc_id", "apart", F.xxhash64("family", "row", "column").alias("block")).join(sets, "doc_id")
+    return central.union(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(_block_links, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document of (doc_id, text): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -173,12 +285,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = written(profile_documents(docs), "profiles")
     sets = written(profiles.where("n_shingles > 0").groupBy("set_a", "set_b")
                    .agg(F.min(F.struct("doc_id", "paths", "sketch")).alias("first")).select("set_a", "set_b", "first.*"), "sets")
-    nodes = tree_nodes(sets).repartition("node").sortWithinPartitions("node")
-    lists = nodes.mapInArrow(_maybe_similar, "members array<long>").distinct()
+    nodes, dense = tree_nodes(sets)
+    lists = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_maybe_similar, "members array<long>").distinct()
     members = written(lists.select(F.xxhash64("members").alias("list"), F.explode("members").alias("doc_id")), "members")
     texts = with_maybe(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id").distinct())
     texts = members.join(texts.where("_maybe").drop("_maybe"), "doc_id")
     links = texts.repartition("list").sortWithinPartitions("list", "doc_id").mapInArrow(_links, "a long, b long")
+    if dense is not None:
+        links = links.union(family_links(docs, dense))
     roots = components(links).withColumnRenamed("node", "doc_id")
     classes = sets.join(roots, "doc_id", "left").select("set_a", "set_b", F.coalesce("root", "doc_id").alias("class_id"))
     result = profiles.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")

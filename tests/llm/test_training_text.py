@@ -81,6 +81,15 @@ def test_dense_groups_stay_whole(spark):
     assert [r.component_id for r in found.select("component_id").distinct().collect()] == [0]
 
 
+def test_pairs_over_one_template_are_found(spark):
+    # Made-up texts: 80% of each is one template, and each pair shares 6% more, so only pairs reach the threshold.
+    template = [f"t{i}" for i in range(324)]
+    texts = [(2 * pair + one, " ".join([*template, *(f"p{pair}x{i}" for i in range(28)), *(f"d{pair}y{one}x{i}" for i in range(52))]))
+             for pair in range(1000) for one in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(8)).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_repeated_text_equals_brute_force(docs):
     seen, want = set(), {}
     for d, text in sorted(texts().items()):

@@ -127,7 +127,7 @@ def _send_anchors(buckets: int):
             rows = []
             for part in _runs(np.flatnonzero(~settled), bucket):
                 rows.append((bucket[part[0]], (anchors[part] >> np.uint64(1)).astype(np.uint32).tobytes(),
-                             zones[part].astype(np.uint32).tobytes(), docs[part].tobytes(), places[part].astype(np.int32).tobytes()))
+                             zones[part].tobytes(), docs[part].tobytes(), places[part].astype(np.int32).tobytes()))
             for part in _runs(np.flatnonzero(settled), bucket):
                 rows.append((bucket[part[0]], b"", b"", docs[part].tobytes(), places[part].astype(np.int32).tobytes()))
             yield _blobs(rows, ["bucket", "anchors", "zones", "docs", "places"])
@@ -157,13 +157,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = part.filter(pa.compute.equal(pa.compute.binary_length(part.column("anchors")), 0))
             part = part.filter(pa.compute.greater(pa.compute.binary_length(part.column("anchors")), 0))
             anchors, zones, docs, places = (_joined(part, c, 0, part.num_rows, k) for c, k in
-                                            (("anchors", np.uint32), ("zones", np.uint32), ("docs", np.int64), ("places", np.int32)))
-            both = (anchors.astype(np.uint64) << np.uint64(32)) | zones
-            order = np.lexsort((docs, both))
-            both, docs, places = both[order], docs[order], places[order]
-            new_zone = np.concatenate([[True], both[1:] != both[:-1]])[:len(both)]
+                                            (("anchors", np.uint32), ("zones", np.uint64), ("docs", np.int64), ("places", np.int32)))
+            order = np.lexsort((docs, zones, anchors))
+            anchors, zones, docs, places = anchors[order], zones[order], docs[order], places[order]
+            new_anchor = np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)]
+            new_zone = new_anchor | np.concatenate([[True], zones[1:] != zones[:-1]])[:len(zones)]
             covered = docs > docs[new_zone][np.cumsum(new_zone) - 1]
-            new_anchor = np.concatenate([[True], both[1:] >> np.uint64(32) != both[:-1] >> np.uint64(32)])[:len(both)]
             heads = np.flatnonzero(new_anchor)
             if len(heads):
                 group = np.cumsum(new_anchor) - 1

@@ -10,6 +10,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,17 @@ def test_repeated_text_equals_brute_force(docs):
     assert found == want and want[11] == b" end"[-len(want[11]):]
 
 
+def test_surroundings_are_told_apart_by_all_bits_of_their_hash(monkeypatch):
+    def alike_in_low_bits(data, borders):
+        return np.array([40]), np.array([99 << 33], np.uint64), np.array([len(data) << 32], np.uint64)
+
+    monkeypatch.setattr(repeated_text, "find_anchors", alike_in_low_bits)
+    sent = [row for doc in (1, 2) for row in repeated_text._send_anchors(1)(
+        iter([pa.RecordBatch.from_pydict({"doc_id": [doc], "text": ["x" * (100 + doc)]})]))]
+    settled = pa.Table.from_batches(repeated_text._settle(iter(sent)))
+    assert settled.column("place").to_pylist() == [-41, -41]  # both left open, none covered
+
+
 def test_long_texts_are_compared_across_pieces(spark):
     long = " ".join(words(11, 400_000))
     other = "y" * 70 + long[1_000_000:1_100_000] + "z" * 70

@@ -4,14 +4,18 @@ Two texts are alike by the n-grams of one to four bytes that occur in both,
 over the geometric mean of their numbers (a blended-spectrum presence kernel).
 A bounded sample of labelled texts gives landmarks; the kernel against them,
 by the Nyström method, stands in for the kernel against all texts. One ridge
-regression per language learns to answer 1 for its texts and 0 for others. Whole
-texts are scored in batches by two matrix products.
+regression per language learns to answer 1 for its texts and 0 for others.
+
+A long text holds nearly every n-gram, whatever its language. So texts are
+scored in even pieces, none left out, and a text's answer is the mean of theirs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +31,35 @@ TEXTS_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 50
 MOST_LANGUAGES = 200
 RIDGE = 0.1
-BATCH_TEXTS = 256
+BATCH_PIECES = 256
 UNKNOWN = "und"
 
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
-_PIECE_BYTES = 1 << 20
+PIECE_BYTES = 10_000
+
+
+def piece_edges(size: int) -> list[int]:
+    """Where a text of ``size`` bytes is cut into pieces of even length."""
+    n = max(-(-size // PIECE_BYTES), 1)
+    return [size * i // n for i in range(n + 1)]
+
+
+def pieces(data: bytes) -> Iterator[bytes]:
+    """The pieces of a text, each with the n-grams that begin in it."""
+    edges = piece_edges(len(data))
+    return (data[at:end + LONGEST_GRAM - 1] for at, end in zip(edges, edges[1:]))
 
 
-def gram_slots(texts: list[str]) -> np.ndarray:
-    """For each text, which of ``SLOTS`` slots its n-grams fall into, as 0 and 1."""
+def gram_slots(texts: list[bytes]) -> np.ndarray:
+    """For each text or piece, which of ``SLOTS`` slots its n-grams fall into, as 0 and 1."""
     present = np.zeros((len(texts), SLOTS), dtype=np.float32)
     for row, text in zip(present, texts):
-        data = text.encode().translate(_LOWER)
-        for at in range(0, len(data), _PIECE_BYTES):
-            piece = np.frombuffer(data[at:at + _PIECE_BYTES + LONGEST_GRAM - 1], dtype=np.uint8).astype(np.uint32)
-            grams = piece
-            for n in range(1, LONGEST_GRAM + 1):
-                if n > 1:
-                    grams = (grams[:-1] << np.uint32(8)) | piece[n - 1:]
-                row[((grams + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(32 - 13)] = 1
+        piece = np.frombuffer(text.translate(_LOWER), dtype=np.uint8).astype(np.uint32)
+        grams = piece
+        for n in range(1, LONGEST_GRAM + 1):
+            if n > 1:
+                grams = (grams[:-1] << np.uint32(8)) | piece[n - 1:]
+            row[((grams + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(32 - 13)] = 1
     return present
 
 
@@ -77,12 +91,25 @@ def _unpacked(landmarks: bytes) -> np.ndarray:
     return np.unpackbits(packed, axis=1).astype(np.float32)
 
 
+def text_answers(texts: list[str], landmarks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The regression's answers for whole texts, as the mean over their pieces."""
+    answers, counts = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+    for batch in batched(((i, piece) for i, text in enumerate(texts) for piece in pieces(text.encode())), BATCH_PIECES):
+        owners, parts = zip(*batch)
+        np.add.at(answers, list(owners), kernel(gram_slots(parts), landmarks) @ weights)
+        np.add.at(counts, list(owners), 1)
+    return answers / counts[:, None]
+
+
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def labelled_sample(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
-    """N-gram slots and languages of a hash sample of labelled texts, about ``TEXTS_PER_LANGUAGE`` of each."""
+    """N-gram slots and languages of a hash sample of labelled texts, about ``TEXTS_PER_LANGUAGE`` of each.
+
+    Of a long text, the sample has one piece, chosen by the text's hash.
+    """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     rate = F.lit(0.0)
@@ -91,7 +118,12 @@ def labelled_sample(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(8)), 11) * F.lit(2.0 ** -53)
 
     def slots(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(gram_slots([t.as_py()]).astype(bool)).tobytes() for t in texts], pa.binary())
+        found = []
+        for text in texts:
+            data = text.as_py().encode()
+            parts = list(pieces(data))
+            found.append(np.packbits(gram_slots([parts[zlib.crc32(data) % len(parts)]]).astype(bool)).tobytes())
+        return pa.array(found, pa.binary())
 
     rows = (docs.where((chance < rate) & has_letter(F.col("text")))
             .select("doc_id", "lang", F.arrow_udf(slots, "binary")("text").alias("slots"))
@@ -112,11 +144,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = []
-            for at in range(0, len(batch), BATCH_TEXTS):
-                answers = kernel(gram_slots(batch.slice(at, BATCH_TEXTS).to_pylist()), _unpacked(landmarks)) @ weights
-                best = answers.argmax(axis=1)
-                found += [{"lang": names[b], "score": float(min(max(a[b], 0), 1))} for a, b in zip(answers, best)]
+            answers = text_answers(batch.to_pylist(), _unpacked(landmarks), weights)
+            found = [{"lang": names[a.argmax()], "score": float(min(max(a.max(), 0), 1))} for a in answers]
             yield pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     text = F.when(has_letter(F.col("text")), F.col("text"))

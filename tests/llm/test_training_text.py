@@ -164,6 +164,19 @@ def test_languages_of_held_out_documents(spark, mid):
     assert both.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_long_varied_texts_keep_their_language(spark):
+    # Made-up languages: 300 words each, among random letter strings that stand for names.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8)))
+    lexicons = {lang: [word() for _ in range(300)] for lang in ("xa", "xb", "xc", "xd")}
+    text = lambda lang, n: " ".join(word() if rng.random() < 0.2 else rng.choice(lexicons[lang]) for _ in range(n))
+    labelled = [(i, lang, text(lang, 150)) for i, lang in enumerate(40 * list(lexicons))]
+    long = [(i, lang, text(lang, 150_000)) for i, lang in enumerate(lexicons)]
+    labelled, long = (spark.createDataFrame(rows, "doc_id long, lang string, text string") for rows in (labelled, long))
+    found = language_id.identify_languages(long, labelled).select("lang", "lang_pred").collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
+
+
 def test_quality_scores_rank_labelled_documents(spark, mid):
     found = quality_classifier.scored_documents(spark, mid).join(spark.read.parquet(f"{mid}/labels.parquet"), "doc_id").collect()
     good, bad = (np.array([r.score for r in found if r.quality == q]) for q in (1, 0))

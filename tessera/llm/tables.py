@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 
@@ -22,6 +23,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` with each id once: of rows that share one, the smallest by all columns in turn.
+
+    Only the ids are shuffled to find the repeated ones.
+    """
+    repeated = written(df.groupBy(key).count().where("count > 1").select(key), "repeated-ids")
+    if repeated.isEmpty():
+        return df
+    rest = [c for c in df.columns if c != key]
+    least = df.join(repeated, key, "left_semi").groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
+    return df.join(repeated, key, "left_anti").unionByName(least.select(key, "_row.*"))
+
+
 def complete_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole runs of equal keys with the runs' edges, from batches in which equal keys are neighbours."""
     held: list[pa.RecordBatch] = []

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -30,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import complete_runs, written
+from tessera.llm.tables import complete_runs, digests_of_runs, written
 from tessera.session import ship_package
 
 #: Weight at which the trie is cut into parts, or the root of the number of turns if that is more.
@@ -157,15 +156,16 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, part_w
     silent = everyone.limit(0)
     if conversations is not None:
         silent = conversations.select("conv_id").distinct().join(everyone, "conv_id", "left_anti")
-    all_of = everyone.union(silent).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-    opening = below.where("depth = 1").agg(F.count("*").alias("n_children"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SUMS])
-    root = all_of.crossJoin(opening).where("n_convs > 0").select(  # one row each
-        "conv_id", F.lit(0).cast("long").alias("depth"), F.lit(None).cast("long").alias("parent_conv_id"), "n_convs", "n_children",
-        F.greatest("n_leaves", F.lit(1)).alias("n_leaves"), "saved_tokens")
-    lowest = F.lit(all_of.first()["conv_id"]).cast("long")
-    ends = steps.where("depth = length").select("first_conv", "depth", "conv_id").union(silent.select(lowest, F.lit(0).cast("long"), "conv_id"))
+    lowest, n_convs = everyone.union(silent).agg(F.min("conv_id"), F.count("*")).first()
+    opening = below.where("depth = 1").agg(F.count("*"), F.sum("n_leaves"), F.sum("saved_tokens")).first()
+    root = turns.sparkSession.createDataFrame([(lowest, 0, None, n_convs, opening[0], opening[1] or 1, opening[2] or 0)] if n_convs else [], below.schema)
+    lowest = F.lit(lowest).cast("long")
     trie = below.withColumn("parent_conv_id", F.when(F.col("depth") == 1, lowest).otherwise(F.col("parent_conv_id"))).union(root)
-    return (trie.join(_ending_digests(ends), ["conv_id", "depth"], "left").select(*columns, F.coalesce("ends_sha256", F.lit(NO_ENDS)).alias("ends_sha256")))
+
+    ends = steps.where("depth = length").select("first_conv", "depth", "conv_id").union(silent.select(lowest, F.lit(0).cast("long"), "conv_id"))
+    ends = ends.repartition("first_conv", "depth").sortWithinPartitions("first_conv", "depth", "conv_id")
+    ends = digests_of_runs(ends.select(F.col("first_conv").alias("conv_id"), "depth", F.col("conv_id").cast("string").alias("id")), ",")
+    return trie.join(ends, ["conv_id", "depth"], "left").select(*columns, F.coalesce("sha256", F.lit(NO_ENDS)).alias("ends_sha256"))
 
 
 def _heavy_sums(heavy: DataFrame, below: DataFrame) -> DataFrame:
@@ -187,31 +187,3 @@ def _heavy_sums(heavy: DataFrame, below: DataFrame) -> DataFrame:
     heavy = heavy.join(stems.select(F.col("node").alias("part"), "bottom"), "part")
     heavy = _summed(heavy.withColumn("weight", F.col("bottom") - F.col("depth") + 1).drop("bottom"))
     return heavy.withColumn("n_children", F.col("n_children") + F.col("n_inside")).drop("n_inside")
-
-
-def _ending_digests(ends: DataFrame) -> DataFrame:
-    """The hash of the ascending ids that end at each node, streamed, so that any number may end at one."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, running = None, None
-        for batch in batches:
-            convs, depths, ids = (c.to_numpy() for c in batch.columns)
-            edges = np.flatnonzero((convs[1:] != convs[:-1]) | (depths[1:] != depths[:-1])) + 1
-            done = []
-            for start, end in pairwise([0, *edges, len(ids)] if len(ids) else []):
-                joined = ",".join(map(str, ids[start:end].tolist())).encode()
-                if (convs[start], depths[start]) == node:
-                    running.update(b"," + joined)
-                else:
-                    if running:
-                        done.append((*node, running.hexdigest()))
-                    node, running = (convs[start], depths[start]), hashlib.sha256(joined)
-            if done:
-                yield as_batch(done)
-        if running:
-            yield as_batch([(*node, running.hexdigest())])
-
-    def as_batch(done: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["conv_id", "depth", "ends_sha256"])
-
-    rows = ends.toDF("first_conv", "depth", "conv_id").repartition("first_conv", "depth").sortWithinPartitions("first_conv", "depth", "conv_id")
-    return rows.mapInArrow(digest, "conv_id long, depth long, ends_sha256 string")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,33 @@ def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
     return df.join(repeated, key, "left_anti").unionByName(least.select(key, "_row.*"))
 
 
+def digests_of_runs(rows: DataFrame, separator: str) -> DataFrame:
+    """The SHA-256 of the last column's strings, joined, for each run of rows that are equal in the long columns before it.
+
+    The runs are read as they lie in the partitions and streamed, so they may be of any length.
+    """
+    *keys, _ = rows.columns
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, running = None, None
+        for batch in batches:
+            done = []
+            for now, run in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=lambda row: row[:-1]):
+                joined = separator.join(row[-1] for row in run)
+                if now == key:
+                    running.update((separator + joined).encode())
+                    continue
+                if running:
+                    done.append((*key, running.hexdigest()))
+                key, running = now, hashlib.sha256(joined.encode())
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], [*keys, "sha256"])
+        if running:
+            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in (*key, running.hexdigest())], [*keys, "sha256"])
+
+    return rows.mapInArrow(digest, ", ".join(f"{k} long" for k in keys) + ", sha256 string")
+
+
 def complete_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole runs of equal keys with the runs' edges, from batches in which equal keys are neighbours."""
     held: list[pa.RecordBatch] = []

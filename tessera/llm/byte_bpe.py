@@ -38,9 +38,10 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 find_chunks = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-CACHED_PIECES = 800_000
+# A worker process keeps its encoder, so these bound what it holds between tasks: about 150 MB.
+CACHED_PIECES = 300_000
 CACHED_PIECE_CHARS = 48
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 
 
 class BytePairEncoder:
@@ -55,7 +56,8 @@ class BytePairEncoder:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.token_lengths = [len(t) for t in self.tokens]
+        self.sizes = [len(t) for t in self.tokens]
+        self.token_lengths, self.longest = np.array(self.sizes), max(self.sizes)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
@@ -69,7 +71,7 @@ class BytePairEncoder:
     def encode(self, text: str) -> bytes:
         """The packed token ids of a text."""
         if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
+            self.pieces.retire()
         return b"".join(map(self.pieces.__getitem__, find_chunks(text)))
 
     def decode(self, ids: bytes) -> bytes:
@@ -80,11 +82,11 @@ class BytePairEncoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        size, lengths, fits = len(piece), self.token_lengths, self.fits
+        size, longest, lengths, fits = len(piece), self.longest, self.sizes, self.fits
         text, longest_from = piece.decode("latin-1"), self.automaton.iter_long
         chosen: list[int] = []
         given_up: set[int] = set()
-        at, before, token = 0, -1, next(longest_from(text))[1]
+        at, before, token = 0, -1, next(longest_from(text[:longest]))[1]
         while at < size:
             while token >= 0:
                 after = at + lengths[token]
@@ -95,7 +97,7 @@ class BytePairEncoder:
             if token >= 0:
                 chosen.append(token)
                 at, before = after, token
-                token = next(longest_from(text, at))[1] if at < size else -1
+                token = next(longest_from(text[at:at + longest]))[1] if at < size else -1
             elif chosen:
                 given_up.add(at)
                 dropped = chosen.pop()
@@ -166,21 +168,32 @@ class BytePairEncoder:
 
 
 class _Pieces(dict):
-    """Packed ids of the chunks met so far; long chunks are not kept."""
+    """Packed ids of the chunks met lately; long chunks are not kept.
+
+    When it is full, what was not looked up since it was last full is forgotten.
+    """
 
     def __init__(self, encoder: BytePairEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
+
+    def retire(self) -> None:
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, chunk: str) -> bytes:
+        packed = self.older.get(chunk) or self.encode(chunk)
+        if len(chunk) <= CACHED_PIECE_CHARS:
+            self[chunk] = packed
+        return packed
+
+    def encode(self, chunk: str) -> bytes:
         if chunk[chunk[0] == " ":].isalpha():  # a word is one match of the split pattern
             ids = self.encoder.encode_piece(chunk.encode())
         else:
             ids = [i for piece in self.encoder.find_pieces(chunk) for i in self.encoder.encode_piece(piece.encode())]
-        packed = pack("<%dI" % len(ids), *ids)
-        if len(chunk) <= CACHED_PIECE_CHARS:
-            self[chunk] = packed
-        return packed
+        return pack("<%dI" % len(ids), *ids)
 
 
 @lru_cache(maxsize=2)

@@ -33,7 +33,7 @@ def token_starts(text: str, rank_file: bytes) -> np.ndarray:
     """The character in which each token of a text begins, in order."""
     encoder = encoder_of(rank_file)
     data = text.encode()
-    lengths = np.array(encoder.token_lengths)[np.frombuffer(encoder.encode(text), dtype="<u4")]
+    lengths = encoder.token_lengths[np.frombuffer(encoder.encode(text), dtype="<u4")]
     first_bytes = np.cumsum(lengths) - lengths
     if len(data) == len(text):
         return first_bytes

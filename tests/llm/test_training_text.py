@@ -230,3 +230,31 @@ def test_pipeline_keeps_columns_and_text(spark, odd):
     encoded = corpus_pipeline.run(spark, odd)
     assert encoded.where("not lossless").isEmpty() and encoded.count() > 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = spark.createDataFrame([(i, " ".join(words(100 + i, 3))) for i in range(300)], "doc_id long, text string")
+    prints = [r[0] for r in texts.select(fingerprints.fingerprint(F.col("text")).alias("f")).collect()]
+    assert len(set(prints)) == 300
+    pairs = spark.createDataFrame(list(zip(prints, prints[1:])), "a string, b string")
+    assert max(r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()) < 0.1
+
+
+def test_different_texts_of_one_id_are_left_whole(spark):
+    passage = " ".join(words(7, 40))
+    rows = [(1, passage), (2, passage + " and an end"), (2, "zz " + passage * 3), (2, passage + " and an end")]
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.cut.kept).decode()) for r in found) == [(1, passage), (2, " and an end"), (2, " and an end"), (2, "zz " + passage * 3)]
+
+
+def test_broken_characters_go_and_genuine_ones_stay(spark):
+    passage = " ".join(words(7, 40))
+    rows = [(1, passage + "é"), (2, "\ufffd" + passage + "è end")]  # the repeat ends with the first byte of é
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"), as_text=True)
+    assert {r.doc_id: r.cut.kept for r in found.collect()} == {1: passage + "é", 2: "\ufffd end"}
+
+
+def test_very_long_words_are_encoded_in_linear_time():
+    encoder = byte_bpe.encoder_of(byte_bpe.read_vocabulary())
+    word = "".join(words(9, 60_000))
+    assert len(word) > 300_000 and encoder.decode(encoder.encode(word)).decode() == word

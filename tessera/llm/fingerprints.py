@@ -24,6 +24,8 @@ BITS = 4
 SLICE_BYTES = 8 << 20
 MOST_SLICES = 20_000
 
+#: Mixed into each bin's value, so that bins which share one differ in the bits stored.
+_NUMBERS = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
 _EMPTY = np.uint64(np.iinfo(np.uint64).max)
 #: The bins that each empty bin tries one after the other.
 _PICKS = (mixed(np.arange(8 * BINS * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int16).reshape(-1, BINS)
@@ -55,7 +57,7 @@ def fingerprint(text: Column) -> Column:
     def make(texts: pa.Array) -> pa.Array:
         found = []
         for shingles in shingle_sets(t.as_py() for t in texts):
-            bits = (mixed(bin_minima(shingles)) & np.uint64(2 ** BITS - 1)).astype(np.uint8) if len(shingles) else np.zeros(0, np.uint8)
+            bits = (mixed(bin_minima(shingles) ^ _NUMBERS) & np.uint64(2 ** BITS - 1)).astype(np.uint8) if len(shingles) else np.zeros(0, np.uint8)
             found.append((bits[::2] << BITS | bits[1::2]).tobytes().hex())
         return pa.array(found, pa.string())
 

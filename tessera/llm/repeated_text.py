@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.rolling import BLOCK_BYTES, Stretches
-from tessera.llm.tables import complete_runs, written
+from tessera.llm.tables import complete_runs, one_row_per_id, written
 from tessera.session import ship_package
 
 REPEAT_BYTES = 50
@@ -270,7 +270,7 @@ def _compare_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                              ["doc_id", "start", "stop"])
 
 
-def cut_out(text: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def cut_out(text: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array, as_text: bool = False) -> pa.Array:
     """What is left of each text without its covered stretches, and the merged stretches."""
     rows = []
     for text, places, starts, stops in zip(text, places.to_pylist(), starts.to_pylist(), stops.to_pylist()):
@@ -278,8 +278,8 @@ def cut_out(text: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array)
         spans = merged_spans(len(data), places or [], starts or [], stops or [])
         edges = [0, *spans.ravel().tolist(), len(data)]
         kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        rows.append({"kept": kept, "starts": spans[:, 0].tolist(), "stops": spans[:, 1].tolist()})
-    return pa.array(rows, pa.struct([("kept", pa.binary()), ("starts", pa.list_(pa.int64())), ("stops", pa.list_(pa.int64()))]))
+        rows.append({"kept": kept.decode("utf-8", "ignore") if as_text else kept, "starts": spans[:, 0].tolist(), "stops": spans[:, 1].tolist()})
+    return pa.array(rows, pa.struct([("kept", pa.string() if as_text else pa.binary()), ("starts", pa.list_(pa.int64())), ("stops", pa.list_(pa.int64()))]))
 
 
 def merged_spans(size: int, places: list[int], starts: list[int], stops: list[int]) -> np.ndarray:
@@ -294,15 +294,24 @@ def merged_spans(size: int, places: list[int], starts: list[int], stops: list[in
     return np.column_stack([start[np.append(0, new)], stop[np.append(new - 1, len(stop) - 1)]]) if len(start) else np.zeros((0, 2), np.int64)
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, into: str = "cut", as_text: bool = False) -> DataFrame:
     """Add ``cut``: struct of ``kept`` (the bytes left) and ``starts`` and ``stops`` of the stretches removed.
 
-    ``docs`` has doc_id (a unique integer) and text; null texts count as empty.
+    ``docs`` has doc_id (an integer) and text; null texts count as empty.
     A byte is removed if a string of 50 bytes over it also occurs in a document
-    with a smaller doc_id. Columns named like the ones added are replaced.
+    with a smaller doc_id. Where different texts share a doc_id, the smallest
+    counts and the others are left whole. ``into`` names the new column; one of that name is replaced.
+    With ``as_text``, kept is a string without the characters of which only some bytes are left.
     """
+    kind = "string" if as_text else "binary"
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    single = one_row_per_id(texts, "doc_id")
+    if single is not texts:
+        cut = remove_repeated_text(single, "_cut", as_text).select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text"), "_cut")
+        whole = F.struct(F.coalesce("text", F.lit("")).cast(kind).alias("kept"), *[F.array().cast("array<long>").alias(c) for c in ("starts", "stops")])
+        cut = docs.join(cut, (F.col("doc_id") == F.col("_doc")) & F.col("text").eqNullSafe(F.col("_text")), "left")
+        return cut.withColumn(into, F.coalesce("_cut", whole)).drop("_doc", "_text", "_cut")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     anchors = texts.mapInArrow(_send_anchors(buckets), "bucket int, anchors binary, zones binary, docs binary, places binary")
@@ -315,10 +324,15 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                  .mapInArrow(_compare_zones, "doc_id long, start long, stop long")
                  .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     found = marks.join(stretches, "doc_id", "left").select(F.col("doc_id").alias("_doc"), "places", "starts", "stops")
-    cut = F.arrow_udf(cut_out, "kept binary, starts array<long>, stops array<long>")
+
+    def cut_texts(text: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        return cut_out(text, places, starts, stops, as_text)
+
+    # Not deterministic in name only: else Spark cuts once more for every filter on the result.
+    cut = F.arrow_udf(cut_texts, f"kept {kind}, starts array<long>, stops array<long>").asNondeterministic()
     joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-    return joined.select(*[docs[c] for c in docs.columns if c != "cut"],
-                         cut(docs["text"], found["places"], found["starts"], found["stops"]).alias("cut"))
+    return joined.select(*[docs[c] for c in docs.columns if c != into],
+                         cut(docs["text"], found["places"], found["starts"], found["stops"]).alias(into))
 
 
 def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,19 +26,23 @@ T = grid.TILE_SIZE
 HALF = T // 2
 
 
+def block_means(cells: np.ndarray) -> np.ndarray:
+    """Half the rows and columns: the mean of each 2x2 block's cells but NaN, rounded by floor(m + 0.5)."""
+    *rest, rows, cols = cells.shape
+    blocks = cells.reshape(*rest, rows // 2, 2, cols // 2, 2)
+    valid = ~np.isnan(blocks)
+    total = np.where(valid, blocks, 0.0).sum(axis=(-3, -1))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.floor(total / valid.sum(axis=(-3, -1)) + 0.5)
+
+
 @lazy_arrow_udf(T_.ArrayType(T_.DoubleType()))
 def _quarter(cells: pa.Array) -> pa.Array:
     """128x128 block means of each 256x256 tile (non-null cells only), floor(m + 0.5)."""
     n = len(cells)
-    flat = cells.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, HALF, 2, HALF, 2)
-    valid = ~np.isnan(flat)
-    count = valid.sum(axis=(2, 4))
-    total = np.where(valid, flat, 0.0).sum(axis=(2, 4))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mean = np.floor(total / count + 0.5)
-    out = mean.reshape(-1)
+    out = block_means(cells.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, T, T)).reshape(-1)
     offsets = pa.array(np.arange(n + 1, dtype=np.int32) * HALF * HALF)
-    return pa.ListArray.from_arrays(offsets, pa.array(out, mask=(count == 0).reshape(-1)))
+    return pa.ListArray.from_arrays(offsets, pa.array(out, mask=np.isnan(out)))
 
 
 @lazy_arrow_udf(T_.ArrayType(T_.DoubleType()))
@@ -46,12 +50,12 @@ def _stitch(parts: pa.Array) -> pa.Array:
     """Place up to four (quadrant, quarter) parts into a 256x256 tile; gaps are null."""
     n = len(parts)
     out = np.full((n, T, T), np.nan)
-    for i, row in enumerate(parts.to_pylist()):
-        for part in row or []:
-            q = part["quadrant"]
-            vals = np.array([np.nan if v is None else v for v in part["quarter"]], dtype=np.float64)
-            y0, x0 = (q // 2) * HALF, (q % 2) * HALF
-            out[i, y0:y0 + HALF, x0:x0 + HALF] = vals.reshape(HALF, HALF)
+    tile = np.repeat(np.arange(n), np.diff(parts.offsets.to_numpy()))
+    quadrants, quarters = parts.flatten().flatten()
+    values = quarters.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, HALF, HALF)
+    for t, q, quarter in zip(tile, quadrants.to_numpy(), values):
+        y0, x0 = (q // 2) * HALF, (q % 2) * HALF
+        out[t, y0:y0 + HALF, x0:x0 + HALF] = quarter
     flat = out.reshape(-1)
     offsets = pa.array(np.arange(n + 1, dtype=np.int32) * T * T)
     return pa.ListArray.from_arrays(offsets, pa.array(flat, mask=np.isnan(flat)))

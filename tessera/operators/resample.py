@@ -2,41 +2,29 @@
 
 - ``reduce_nearest`` is narrow: every reduced cell takes its value from one
   source cell, so each source window emits its own reduced window.
-- ``bilinear_pixels`` works in cell form: target pixel centres explode into
-  their four neighbour cells, which are matched to the source cells with an
-  equi-join on (file_id, band, col, row), then ``sum(w*v)/sum(w)`` per pixel
-  and file, and ``min_by`` over files. No cross join; the join keys are
-  exact cell coordinates, so a hot file spreads over many keys.
+- ``bilinear_tiles`` gives each source window a border of one cell and then
+  samples it by itself with a NumPy kernel; no cell becomes a row.
 - ``buffer_tiles`` sends only edge strips to the eight neighbours and
   assembles each bordered tile from at most nine pieces.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import grid
-from tessera.functions.cells import is_integer_type, is_nodata, mask_nodata, round_half_up
-from tessera.operators.tiling import TILE_KEY, explode_keys, with_covering_rect
+from tessera.functions.cells import is_integer_type, is_nodata, mask_nodata
+from tessera.operators.borders import buffer_windows
+from tessera.operators.tiling import TILE_KEY, cut_pairs, explode_keys, null_tile, with_covering_rect
+from tessera.session import broadcast_if_small, lazy_arrow_udf, stored
 from tessera.sources.validate import GEOGRAPHIC, WEB_MERCATOR
 
 T = grid.TILE_SIZE
 
 
-def source_cells(usable: DataFrame, nodata: Column | None = None) -> DataFrame:
-    """Usable window cells as (file_id, band, c, r, value) rows, NoData dropped."""
-    nodata = F.col("nodata") if nodata is None else nodata
-    w = usable.select("file_id", "band", "col_off", "row_off", "width",
-                      mask_nodata(F.col("cells"), nodata).alias("_m"))
-    e = w.select("file_id", "band", "col_off", "row_off", "width", F.posexplode("_m").alias("_pos", "value"))
-    return e.where(F.col("value").isNotNull()).select(
-        "file_id", "band",
-        (F.col("col_off") + F.col("_pos") % F.col("width")).cast("int").alias("c"),
-        (F.col("row_off") + F.floor(F.col("_pos") / F.col("width"))).cast("int").alias("r"),
-        "value")
-
-
 def mercator_box(files: DataFrame) -> DataFrame:
     """Add the file extent in Web Mercator (xmin..ymax) for EPSG:3857 and EPSG:4326 files."""
     geo = F.col("crs_norm") == GEOGRAPHIC
@@ -68,66 +56,70 @@ def target_keys(usable: DataFrame, zoom: int, band: int | None = None) -> DataFr
     return k.withColumn("zoom", F.lit(zoom)).select(*TILE_KEY).distinct()
 
 
-def _first_pixel(edge_offset: Column, res: Column) -> Column:
-    return F.ceil(edge_offset / res - F.lit(0.5))
-
-
-def bilinear_pixels(usable: DataFrame, files: DataFrame, keys: DataFrame, zoom: int,
-                    nodata: Column | None = None) -> DataFrame:
-    """Bilinear values of every target pixel of ``keys``; first non-null file wins.
-
-    ``files`` are accepted grid rows (file_grids) of the layers in ``keys``.
-    EPSG:4326 files are sampled at the inverse projection of each centre.
-    Returns TILE_KEY, idx and value for pixels with a value.
+@lazy_arrow_udf("array<double>")
+def _interpolate(zoom: pa.Array, tile_col: pa.Array, tile_row: pa.Array, p0: pa.Array, q0: pa.Array, fw: pa.Array, fh: pa.Array, extent: pa.Array,
+                 cell_width: pa.Array, cell_height: pa.Array, col_off: pa.Array, row_off: pa.Array, width: pa.Array,
+                 cells: pa.Array, geographic: pa.Array, whole: pa.Array) -> pa.Array:
+    """Bilinear values of one pair's pixel rectangle from a window with a border of one cell; NaN marks no value."""
+    out = []
+    columns = (zoom, tile_col, tile_row, p0, q0, fw, fh, extent, cell_width, cell_height, col_off, row_off, width, geographic, whole)
+    for (z, tc, tr, a, b, w, h, box, cw, ch, col, row, wide, geo, rounds), padded in zip(zip(*(c.to_pylist() for c in columns)), cells):
+        if w <= 0 or h <= 0:
+            out.append(None)
+            continue
+        padded = padded.values.to_numpy(zero_copy_only=False).reshape(-1, wide + 2)
+        res = 2 * grid.HALF_WORLD / 2.0 ** z / T
+        x = -grid.HALF_WORLD + (tc * T + a + np.arange(w) + 0.5) * res
+        y = grid.HALF_WORLD - (tr * T + b + np.arange(h) + 0.5) * res
+        if geo:
+            x = x / grid.EARTH_RADIUS * (180.0 / np.pi)
+            y = (2.0 * np.arctan(np.exp(y / grid.EARTH_RADIUS)) - np.pi / 2) * (180.0 / np.pi)
+        u, v = (x - box["xmin"]) / cw - 0.5, (box["ymax"] - y) / ch - 0.5
+        left, top = np.floor(u), np.floor(v)
+        # Places in the padded window of the cells up and left of each centre.
+        i, j = (left - col + 1).astype(np.int64), (top - row + 1).astype(np.int64)
+        known_x = (x >= box["xmin"]) & (x <= box["xmax"]) & (i >= 0) & (i < padded.shape[1] - 1)
+        known_y = (y >= box["ymin"]) & (y <= box["ymax"]) & (j >= 0) & (j < padded.shape[0] - 1)
+        i, j = np.clip(i, 0, padded.shape[1] - 2), np.clip(j, 0, padded.shape[0] - 2)
+        total, weight = np.zeros((h, w)), np.zeros((h, w))
+        for down, across in ((0, 0), (1, 0), (0, 1), (1, 1)):
+            share = np.outer(1 - np.abs(v - top - down), 1 - np.abs(u - left - across))
+            value = padded[np.ix_(j + down, i + across)]
+            valid = ~np.isnan(value)
+            total += np.where(valid, share * np.where(valid, value, 0.0), 0.0)
+            weight += np.where(valid, share, 0.0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            value = np.where(known_y[:, None] & known_x & (weight > 0), total / weight, np.nan)
+        out.append((np.floor(value + 0.5) if rounds else value).ravel())
+    return pa.array(out, pa.list_(pa.float64()))
+
+
+def bilinear_tiles(usable: DataFrame, keys: DataFrame, zoom: int, nodata: Column | None = None) -> DataFrame:
+    """Bilinear tiles (TILE_KEY, cells) for every one of ``keys``; the first file with a value wins.
+
+    Windows get a border of one cell first, so each samples all pixels near it alone
+    and those sampled twice, at a seam, get the same value. EPSG:4326 files
+    are sampled at the inverse projection of each pixel centre. Only windows that
+    touch ``keys`` have their pixels read.
     """
-    res = grid.cell_size(zoom)
-    h = F.lit(grid.HALF_WORLD)
-    f = mercator_box(files.where(F.col("crs_norm").isin(WEB_MERCATOR, GEOGRAPHIC)))
-    f = f.withColumn("band", F.explode(F.sequence(F.lit(1), F.col("band_count"))))
-    pairs = explode_keys(with_covering_rect(f, zoom)).withColumn("zoom", F.lit(zoom))
-    pairs = pairs.join(keys, TILE_KEY, "left_semi")
-    base_x = F.col("tile_col").cast("long") * T
-    base_y = F.col("tile_row").cast("long") * T
-    p0 = F.greatest(_first_pixel(F.col("xmin") + h, res) - 1 - base_x, F.lit(0))
-    p1 = F.least(_first_pixel(F.col("xmax") + h, res) - base_x, F.lit(T - 1))
-    q0 = F.greatest(_first_pixel(h - F.col("ymax"), res) - 1 - base_y, F.lit(0))
-    q1 = F.least(_first_pixel(h - F.col("ymin"), res) - base_y, F.lit(T - 1))
-    pairs = (pairs.withColumn("_p0", p0.cast("int")).withColumn("_q0", q0.cast("int"))
-             .withColumn("_fw", (p1 - p0 + 1).cast("int")).withColumn("_fh", (q1 - q0 + 1).cast("int"))
-             .where((F.col("_fw") > 0) & (F.col("_fh") > 0)))
-    px = pairs.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_fw") * F.col("_fh") - 1)))
-    p = F.col("_p0") + F.col("_k") % F.col("_fw")
-    q = F.col("_q0") + F.floor(F.col("_k") / F.col("_fw"))
-    x = grid.pixel_center_x(base_x + p, res)
-    y = grid.pixel_center_y(base_y + q, res)
-    geo = F.col("crs_norm") == GEOGRAPHIC
-    sx = F.when(geo, grid.x_to_lon(x)).otherwise(x)
-    sy = F.when(geo, grid.y_to_lat(y)).otherwise(y)
-    px = px.select("layer", "zoom", "band", "tile_col", "tile_row", "file_id", "cell_type",
-                   (q * T + p).cast("int").alias("idx"),
-                   "extent", "cell_width", "cell_height", sx.alias("_sx"), sy.alias("_sy"))
-    inside = ((F.col("_sx") >= F.col("extent.xmin")) & (F.col("_sx") <= F.col("extent.xmax"))
-              & (F.col("_sy") >= F.col("extent.ymin")) & (F.col("_sy") <= F.col("extent.ymax")))
-    px = px.where(inside)
-    u = (F.col("_sx") - F.col("extent.xmin")) / F.col("cell_width") - 0.5
-    v = (F.col("extent.ymax") - F.col("_sy")) / F.col("cell_height") - 0.5
-    px = px.select("layer", "zoom", "band", "tile_col", "tile_row", "file_id", "cell_type", "idx",
-                   u.alias("_u"), v.alias("_v"))
-    c0 = F.floor("_u")
-    r0 = F.floor("_v")
-    nb = F.array(*[F.struct((c0 + a).cast("int").alias("c"), (r0 + b).cast("int").alias("r"))
-                   for a in (0, 1) for b in (0, 1)])
-    n = px.select("*", F.explode(nb).alias("_n")).select(
-        "layer", "zoom", "band", "tile_col", "tile_row", "file_id", "cell_type", "idx",
-        F.col("_n.c").alias("c"), F.col("_n.r").alias("r"),
-        ((1 - F.abs(F.col("_u") - F.col("_n.c"))) * (1 - F.abs(F.col("_v") - F.col("_n.r")))).alias("_w"))
-    cells = source_cells(usable.where(F.col("crs_norm").isin(WEB_MERCATOR, GEOGRAPHIC)), nodata)
-    j = n.where(F.col("_w") > 0).join(cells, ["file_id", "band", "c", "r"])
-    per_file = j.groupBy(*TILE_KEY, "idx", "file_id").agg(
-        (F.sum(F.col("_w") * F.col("value")) / F.sum("_w")).alias("_v"), F.first("cell_type").alias("cell_type"))
-    val = F.when(is_integer_type(F.col("cell_type")), round_half_up(F.col("_v"))).otherwise(F.col("_v"))
-    per_file = per_file.select(*TILE_KEY, "idx", "file_id", val.alias("value"))
-    return per_file.groupBy(*TILE_KEY, "idx").agg(F.min_by("value", "file_id").alias("value"))
+    keys = keys.select(*TILE_KEY).distinct()
+    windows = usable.where(F.col("crs_norm").isin(WEB_MERCATOR, GEOGRAPHIC))
+    across, down = F.col("cell_width") / 2, F.col("cell_height") / 2  # half a cell further, pixels still lean on the outermost cells
+    about = window_mercator_footprints(windows.drop("cells").withColumns({
+        "xmin": F.col("xmin") - across, "xmax": F.col("xmax") + across, "ymin": F.col("ymin") - down, "ymax": F.col("ymax") + down}))
+    pairs = explode_keys(with_covering_rect(about, zoom)).withColumn("zoom", F.lit(zoom)).join(broadcast_if_small(keys), TILE_KEY, "left_semi")
+    masked = windows.withColumn("cells", mask_nodata(F.col("cells"), F.col("nodata") if nodata is None else nodata))
+    pairs = stored(pairs, "sampled-pairs")
+    bordered = buffer_windows(masked, wanted=pairs.select("window_id").distinct())
+    pairs = pairs.join(stored(bordered.select("window_id", "cells"), "bordered-windows"), "window_id")
+
+    def values() -> Column:
+        return _interpolate(*[F.col(c) for c in ("zoom", "tile_col", "tile_row", "_p0", "_q0", "_fw", "_fh", "extent", "cell_width", "cell_height",
+                                                 "col_off", "row_off", "width", "cells")],
+                            F.col("crs_norm") == GEOGRAPHIC, is_integer_type(F.col("cell_type")))
+
+    tiles = keys.join(cut_pairs(pairs, values=values), TILE_KEY, "left")
+    return tiles.select(*TILE_KEY, F.coalesce("cells", null_tile()).alias("cells"))
 
 
 def reduce_nearest(usable: DataFrame, factor: int) -> DataFrame:

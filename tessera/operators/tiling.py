@@ -19,6 +19,8 @@ The plan, for one zoom:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -280,29 +282,65 @@ def busy_keys(pairs: DataFrame) -> DataFrame:
     return F.broadcast(busy) if busy.count() <= BUSY_BROADCAST_KEYS else busy
 
 
-def cut_pairs(pairs: DataFrame, nodata: Column | None = None) -> DataFrame:
-    """Nearest-neighbour tiles (TILE_KEY, cells) of (window, key) pairs; one row per key.
+def nearest_values() -> Column:
+    """Nearest-neighbour values of each pair's pixel rectangle."""
+    return _gather(F.col("zoom"), F.col("tile_col"), F.col("tile_row"), F.col("_p0"), F.col("_q0"),
+                   F.col("_fw"), F.col("_fh"), F.col("extent.xmin"), F.col("extent.ymax"),
+                   F.col("cell_width"), F.col("cell_height"), F.col("col_off"), F.col("row_off"),
+                   F.col("width"), F.col("height"), F.col("cells"), F.col("_nodata"))
+
+
+def fragment_offers(pairs: DataFrame, values: Column) -> DataFrame:
+    """The values of pixel rectangles as one row per pixel."""
+    px = pair_rects(pairs).select(*TILE_KEY, "file_id", "window_id", "_p0", "_q0", "_fw", F.posexplode(values).alias("_k", "value"))
+    idx = (F.col("_q0") + (F.col("_k") / F.col("_fw")).cast("int")) * grid.TILE_SIZE + F.col("_p0") + F.col("_k") % F.col("_fw")
+    return px.where(~F.isnan("value")).select(*TILE_KEY, idx.cast("int").alias("idx"), "file_id", "window_id", "value")
+
+
+def cut_pairs(pairs: DataFrame, nodata: Column | None = None, values: Callable[[], Column] | None = None) -> DataFrame:
+    """Tiles (TILE_KEY, cells) of (window, key) pairs; one row per key.
 
     Most tiles are offered a few tiles' worth of pixels: each pair's pixel
-    rectangle is gathered by a NumPy kernel and a tile's fragments are
-    painted together, so no per-pixel rows are built. Tiles offered more
+    rectangle is filled by a NumPy kernel (``values``, nearest neighbour by default)
+    and a tile's fragments are painted together, so no per-pixel rows are built. Tiles offered more
     than PAINT_LIMIT tiles of pixels, such as piles of copies of one scene,
     take the per-pixel merge, which never holds a whole pile in one task.
     """
     busy = busy_keys(pairs)
     light = pair_rects(pairs.join(busy, TILE_KEY, "left_anti"), nodata)
-    frag = _gather(F.col("zoom"), F.col("tile_col"), F.col("tile_row"), F.col("_p0"), F.col("_q0"),
-                   F.col("_fw"), F.col("_fh"), F.col("extent.xmin"), F.col("extent.ymax"),
-                   F.col("cell_width"), F.col("cell_height"), F.col("col_off"), F.col("row_off"),
-                   F.col("width"), F.col("height"), F.col("cells"), F.col("_nodata"))
     painted = (light.select(*TILE_KEY, F.struct("file_id", "window_id", F.col("_p0").alias("p0"),
                                                 F.col("_q0").alias("q0"), F.col("_fw").alias("fw"),
-                                                F.col("_fh").alias("fh"), frag.alias("values")).alias("_f"))
+                                                F.col("_fh").alias("fh"), (values or nearest_values)().alias("values")).alias("_f"))
                .groupBy(*TILE_KEY).agg(F.collect_list("_f").alias("_f"))
                .select(*TILE_KEY, _paint(F.col("_f")).alias("cells")))
     heavy = pairs.join(busy, TILE_KEY, "left_semi")
-    merged = assemble_tiles(merge_offers(pair_offers(heavy, nodata)), heavy)
-    return painted.unionByName(merged)
+    offers = fragment_offers(heavy, values()) if values else pair_offers(heavy, nodata)
+    return painted.unionByName(assemble_tiles(merge_offers(offers), heavy))
+
+
+@lazy_arrow_udf("struct<n:long,total:double,weighed:double>")
+def cell_sums(cells: pa.Array, nodata: pa.Array, col: pa.Array, row: pa.Array, width: pa.Array, cols: pa.Array) -> pa.Array:
+    """Number, sum and checksum of a window's data cells, neither null, NaN nor NoData.
+
+    The checksum weighs each cell by its place, from 1, in an image ``cols`` wide
+    in which the window begins at ``col`` and ``row``.
+    """
+    sums = []
+    for values, missing, left, top, wide, across in zip(cells, *(c.to_pylist() for c in (nodata, col, row, width, cols))):
+        value = values.values.to_numpy(zero_copy_only=False) if values.is_valid else np.zeros(0)
+        at = np.arange(len(value))
+        at = (top + at // wide) * across + left + at % wide + 1
+        data = ~np.isnan(value) if missing is None else ~np.isnan(value) & (value != missing)
+        sums.append({"n": int(data.sum()), "total": float(value[data].sum()), "weighed": float((value[data] * at[data]).sum())})
+    return pa.array(sums, pa.struct([("n", pa.int64()), ("total", pa.float64()), ("weighed", pa.float64())]))
+
+
+def tile_sums(tiles: DataFrame) -> DataFrame:
+    """data_cells, value_sum and checksum of whole tiles; sums over nothing are null."""
+    side, zero = F.lit(grid.TILE_SIZE), F.lit(0)
+    sums = tiles.select(*TILE_KEY, cell_sums(F.col("cells"), F.lit(None).cast("double"), zero, zero, side, side).alias("_s"))
+    return sums.select(*TILE_KEY, F.col("_s.n").alias("data_cells"),
+                       *[F.when(F.col("_s.n") > 0, F.col(f"_s.{c}")).alias(name) for c, name in (("total", "value_sum"), ("weighed", "checksum"))])
 
 
 def layer_cell_types(usable: DataFrame) -> DataFrame:

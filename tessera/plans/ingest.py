@@ -60,14 +60,12 @@ def base_keys(usable: DataFrame, zoom: int) -> DataFrame:
     return k.join(bands, "layer").select(*KEY)
 
 
-def sample_base(usable: DataFrame, files: DataFrame, keys: DataFrame, zoom: int) -> DataFrame:
+def sample_base(usable: DataFrame, keys: DataFrame, zoom: int) -> DataFrame:
     """Base tiles for ``keys``: bilinear from every accepted file, NoData 0, int8 by wrapping."""
-    px = resample.bilinear_pixels(usable, files, keys, zoom, F.lit(INGEST_NODATA))
-    px = px.withColumn("value", cellfn.to_int8_wrap(F.col("value"))).where(F.col("value").isNotNull())
-    tiles = tiling.assemble_tiles(px, keys)
+    tiles = resample.bilinear_tiles(usable, keys, zoom, F.lit(INGEST_NODATA))
     return tiles.select("layer", "zoom", "tile_col", "tile_row", "band", F.lit(grid.TILE_SIZE).alias("width"),
                         F.lit(grid.TILE_SIZE).alias("height"), F.lit(INGEST_CELL_TYPE).alias("cell_type"),
-                        "cells", F.current_timestamp().alias("written_at"))
+                        cellfn.convert_int8(F.col("cells")).alias("cells"), F.current_timestamp().alias("written_at"))
 
 
 def upsert_level(spark: SparkSession, store: str, rebuilt: DataFrame, staging: str, has_store: bool) -> None:
@@ -103,7 +101,7 @@ def upsert_pyramid(spark: SparkSession, store: str, work: str, layer: str, usabl
     keys = keys.select(*KEY).distinct()
     keys.write.mode("errorifexists").parquet(f"{work}/keys-{tag}-{zoom}")
     keys = spark.read.parquet(f"{work}/keys-{tag}-{zoom}")
-    upsert_level(spark, store, sample_base(usable, files, keys, zoom), f"{work}/stage-{tag}-{zoom}", has_store)
+    upsert_level(spark, store, sample_base(usable, keys, zoom), f"{work}/stage-{tag}-{zoom}", has_store)
     level_catalog(spark, store, layer, zoom)
     rewritten = [keys.select("layer", "zoom", "tile_col", "tile_row").distinct()]
     for z in range(zoom - 1, min_zoom - 1, -1):

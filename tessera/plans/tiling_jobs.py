@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.cells import mask_nodata
 from tessera.functions.color import compose_rgba as pack_bands, layer_palettes, rgba_to_argb_cells
-from tessera.operators import layout, resample, tiling
+from tessera.operators import borders, layout, resample, tiling
 from tessera.operators.codecs import encode_jpeg
 from tessera.operators.render import PNG, lut_rgba, pack_tile, png_rgba
 from tessera.plans.export import export_images
@@ -98,10 +98,7 @@ def resample_bilinear(spark: SparkSession, folder: str, layer: str = "delta_mosa
     t = Tables(spark, folder)
     u = usable_windows(t.raster_windows, t.raster_files).where(
         (F.col("layer") == layer) & (F.col("crs_norm") == WEB_MERCATOR))
-    files = file_grids(t.raster_files).where((F.col("layer") == layer) & (F.col("crs_norm") == WEB_MERCATOR))
-    keys = tiling.tile_keys(u, zoom)
-    px = resample.bilinear_pixels(u, files, keys, zoom)
-    return _double_stats(tiling.pixel_statistics(px, keys))
+    return _double_stats(tiling.tile_sums(resample.bilinear_tiles(u, tiling.tile_keys(u, zoom), zoom)))
 
 
 def _double_stats(stats: DataFrame) -> DataFrame:
@@ -109,18 +106,12 @@ def _double_stats(stats: DataFrame) -> DataFrame:
                         F.col("value_sum").cast("double"), F.col("checksum").cast("double"))
 
 
-def reproject_tiles(usable: DataFrame, files: DataFrame, zoom: int, nodata: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Bilinear Web Mercator pixels of geographic and Mercator sources, and the target keys."""
-    keys = resample.target_keys(usable, zoom)
-    return resample.bilinear_pixels(usable, files, keys, zoom, nodata), keys
-
-
 def reproject(spark: SparkSession, folder: str, layer: str = "alpine_dem", zoom: int = 14) -> DataFrame:
+    """Bilinear Web Mercator tiles of a geographic layer; band 1 says which keys all bands get."""
     t = Tables(spark, folder)
     u = usable_windows(t.raster_windows, t.raster_files).where(F.col("layer") == layer)
-    files = file_grids(t.raster_files).where(F.col("layer") == layer)
-    px, keys = reproject_tiles(u, files, zoom)
-    return _double_stats(tiling.pixel_statistics(px, keys))
+    keys = resample.target_keys(u, zoom, band=1).drop("band").join(u.select("layer", "band").distinct(), "layer")
+    return _double_stats(tiling.tile_sums(resample.bilinear_tiles(u, keys, zoom)))
 
 
 def palette_tiles(spark: SparkSession, folder: str, layer: str = "landcover", zoom: int = 15) -> DataFrame:
@@ -470,3 +461,10 @@ SELECT file_id, value, count(*) AS cells FROM ok
 WHERE NOT EXISTS (SELECT 1 FROM pal WHERE pal.file_id = ok.file_id AND pal.value = ok.value)
 GROUP BY file_id, value
 """
+
+
+def buffer_windows(spark: SparkSession, folder: str, pad: int = 1) -> DataFrame:
+    """Every usable window with a border of ``pad`` cells from its neighbours, NoData as null."""
+    t = Tables(spark, folder)
+    windows = usable_windows(t.raster_windows, t.raster_files)
+    return borders.buffer_windows(windows.withColumn("cells", mask_nodata(F.col("cells"), F.col("nodata"))), pad)

@@ -134,6 +134,11 @@ def lazy_arrow_udf(return_type):
     return wrap
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df`` as a table in the shared folder, for use by several steps.
+
+    It outlives lost executors, and its true size tells Spark whether to broadcast it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

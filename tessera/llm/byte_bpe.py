@@ -21,7 +21,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from struct import pack
 
 import numpy as np
@@ -38,7 +39,7 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 find_chunks = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# A worker process keeps its encoder, so these bound what it holds between tasks: about 150 MB.
+# These bound what a task holds to encode faster: about 150 MB.
 CACHED_PIECES = 300_000
 CACHED_PIECE_CHARS = 48
 CACHED_PAIRS = 300_000
@@ -48,9 +49,6 @@ class BytePairEncoder:
     """Encoder and decoder for one vocabulary, given as the text of its rank file."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        import ahocorasick
-        import regex
-
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
@@ -58,16 +56,33 @@ class BytePairEncoder:
             self.tokens[rank] = token
         self.sizes = [len(t) for t in self.tokens]
         self.token_lengths, self.longest = np.array(self.sizes), max(self.sizes)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
-        self.find_pieces = regex.compile(pattern).findall
+        self.pattern = pattern
         self.shorter: dict[int, int] = {}
         self.edges: dict[int, tuple[list[int], list[int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.pieces = _Pieces(self)
 
+    @cached_property
+    def automaton(self):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in self.ranks.items():
+            automaton.add_word(token.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def find_pieces(self):
+        import regex
+
+        return regex.compile(self.pattern).findall
+
+    def forget(self) -> None:
+        """Free what was kept to encode further texts faster."""
+        self.pieces = _Pieces(self)
+        self.fits.clear()
+
     def encode(self, text: str) -> bytes:
         """The packed token ids of a text."""
         if len(self.pieces) > CACHED_PIECES:
@@ -210,9 +225,11 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 def encode_text(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text column as packed little-endian unsigned 32-bit integers; null counts as empty."""
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(rank_file)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        for texts in batches:
+            yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        encoder.forget()  # the worker process may serve other work next
 
     return F.arrow_udf(encode, "binary")(text)
 
@@ -226,10 +243,29 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``token_ids``, each whole text's packed token ids. A column of that name is replaced."""
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, check: bool = False) -> DataFrame:
+    """Add ``token_ids``, each whole text's packed token ids.
+
+    With ``check``, ``lossless`` tells whether they decode to the very same text.
+    Columns of these names are replaced.
+    """
     ship_package(docs.sparkSession)
-    return docs.withColumn("token_ids", encode_text(F.col("text"), read_vocabulary(vocabulary)))
+    rank_file = read_vocabulary(vocabulary)
+    if not check:
+        return docs.withColumn("token_ids", encode_text(F.col("text"), rank_file))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_of(rank_file)
+        for texts in batches:
+            rows = [(encoder.encode(t), t) for t in (t.as_py() or "" for t in texts)]
+            yield pa.array([{"token_ids": ids, "lossless": encoder.decode(ids) == t.encode()} for ids, t in rows], kind)
+        encoder.forget()
+
+    kind = pa.struct([("token_ids", pa.binary()), ("lossless", pa.bool_())])
+    # Not deterministic in name only: else Spark encodes once for each field.
+    both = F.arrow_udf(encode, "token_ids binary, lossless boolean").asNondeterministic()
+    docs = docs.withColumn("token_ids", both(F.col("text")))
+    return docs.withColumns({"lossless": F.col("token_ids.lossless"), "token_ids": F.col("token_ids.token_ids")})
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

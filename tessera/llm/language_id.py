@@ -151,7 +151,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     text = F.when(has_letter(F.col("text")), F.col("text"))
     if not names:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = docs.withColumn("_found", F.arrow_udf(identify, "lang string, score double")(F.coalesce(text, F.lit(""))))
+    # Not deterministic in name only: else Spark scores once more for every filter on the result.
+    score = F.arrow_udf(identify, "lang string, score double").asNondeterministic()
+    found = docs.withColumn("_found", score(F.coalesce(text, F.lit(""))))
     return found.withColumns({"lang_pred": F.when(text.isNotNull(), F.col("_found.lang")).otherwise(UNKNOWN),
                               "score": F.when(text.isNotNull(), F.col("_found.score")).otherwise(0.0)}).drop("_found")
 

@@ -64,6 +64,7 @@ def section_token_counts(docs: DataFrame, sections: Callable[[str], Sections] =
                 if parts:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)],
                                                      ["doc_id", "section", "start", "end", "n_tokens"])
+        encoder_of(rank_file).forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         count, "doc_id long, section long, start long, end long, n_tokens long")

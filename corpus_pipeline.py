@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_bpe import decode_ids, encode_documents, read_vocabulary
+from tessera.llm.byte_bpe import encode_documents
 from tessera.llm.language_id import UNKNOWN, identify_languages
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.repeated_text import remove_repeated_text
@@ -34,10 +34,11 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Characters of which a cut leaves only some bytes are dropped.
     """
-    cut = remove_repeated_text(docs)
-    text = F.when(F.size("cut.starts") > 0, F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("�"), F.lit("")))
-    cut = cut.withColumn("text", F.coalesce(text, F.col("text"))).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.where(F.col("text").rlike(r"\S")).select(docs.columns)
+    cut = "cut" + "_" * max(map(len, docs.columns))  # a name that no column has
+    found = remove_repeated_text(docs, cut, as_text=True)
+    text = F.when(F.size(f"{cut}.starts") > 0, F.col(f"{cut}.kept")).otherwise(F.col("text"))
+    found = found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
+    return found.where(F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,10 +48,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's tokens, their number, and whether they decode to the very same text."""
-    docs = encode_documents(docs)
-    decoded = decode_ids(F.col("token_ids"), read_vocabulary())
-    return docs.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-                             "lossless": decoded == F.coalesce("text", F.lit("")).cast("binary")})
+    docs = encode_documents(docs, check=True)
+    return docs.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

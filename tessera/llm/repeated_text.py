@@ -37,7 +37,7 @@ ANCHOR_BYTES = 16
 REACH = REPEAT_BYTES - ANCHOR_BYTES
 ZONE_BYTES = REACH + REPEAT_BYTES
 #: Corpus bytes whose anchors are compared together in one task.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 6 << 20
 
 
 def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:

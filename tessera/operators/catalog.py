@@ -85,7 +85,13 @@ def clear_other_blocks(tiles: DataFrame, levels: DataFrame, store: str) -> None:
     block = ["layer", "zoom", "block"]
     now = tiles.select(*LEVEL, block_of(F.col("tile_col"), F.col("tile_row")).alias("block"))
     old = read_store_tiles(spark, store, with_block=True).select(*block).distinct()
-    gone = old.join(levels.select(*LEVEL), LEVEL, "left_semi").join(now.distinct(), block, "left_anti").collect()
+    clear_blocks(spark, old.join(levels.select(*LEVEL), LEVEL, "left_semi").join(now.distinct(), block, "left_anti"), store)
+
+
+def clear_blocks(spark: SparkSession, blocks: DataFrame, store: str) -> None:
+    """Empty the stored blocks (layer, zoom, block): each gets one row without a key, which readers skip."""
+    block = ["layer", "zoom", "block"]
+    gone = blocks.select(*block).distinct().collect()
     if gone:
         rows = spark.createDataFrame(gone, T.StructType([f for f in STORE_TILES if f.name in block]))
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_TILES if f.name not in block]

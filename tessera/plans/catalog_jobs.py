@@ -19,6 +19,7 @@ from tessera.operators.render import render_png as add_png
 from tessera.operators.resample import buffer_tiles as add_border
 from tessera.plans import export
 from tessera.session import broadcast_if_small, run_folder
+from tessera.sources.geotiff_writer import cloud_optimised
 from tessera.sources.tables import Tables
 
 LEVEL = ["layer", "zoom"]
@@ -274,3 +275,10 @@ WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.layer = g.layer AND k.zoom = g.zo
 UNION ALL
 SELECT layer, zoom, tile_col, tile_row, 'all_null' AS gap FROM keys WHERE empty
 """
+
+
+def write_cog_layer(spark: SparkSession, folder: str, layer: str = "coast_basemap", zoom: int = 14, output: str | None = None) -> DataFrame:
+    """One level of a store as cloud-optimised GeoTIFFs of 8x8 tiles, which desktop tools can open."""
+    tables, store = Tables(spark, folder), run_folder(spark, "store")
+    cat.write_layer(tables.layer_tiles, tables.layer_catalog, store)
+    return cloud_optimised(cat.read_layer(spark, store, layer, zoom), output or run_folder(spark, "cog"))

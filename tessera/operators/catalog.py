@@ -13,7 +13,9 @@ zoom so that one level is read or replaced by partition pruning alone:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +69,40 @@ def block_of(tile_col, tile_row) -> F.Column:
     return F.shiftright(grid.z_index(tile_col, tile_row), BLOCK_BITS)
 
 
+def block_ranges(bounds: tuple[int, int, int, int], most: int = 64) -> list[tuple[int, int]]:
+    """Runs of storage blocks, first and last included, that hold all keys of a range of columns and rows.
+
+    Squares of the Morton curve are quartered where the range's edge crosses them, until there are
+    ``most`` of them; what is left uncut may hold some blocks outside the range.
+    """
+    side = BLOCK_BITS // 2
+    c0, c1, r0, r1 = (max(b, 0) >> side for b in bounds)
+    if bounds[1] < max(bounds[0], 0) or bounds[3] < max(bounds[2], 0):
+        return []
+    level = max(c1, r1).bit_length()
+    whole, crossed = [], [(0, 0, 0)]  # (number along the curve, column, row) of squares of 2^level blocks
+    while crossed and level >= 0:
+        size, parts = 1 << level, []
+        for at, col, row in crossed:
+            if col > c1 or row > r1 or col + size <= c0 or row + size <= r0:
+                continue
+            inside = c0 <= col and col + size - 1 <= c1 and r0 <= row and row + size - 1 <= r1
+            (whole if inside else parts).append((at, at + size * size - 1, col, row))
+        if level == 0 or len(whole) + 4 * len(parts) > most:
+            whole += parts
+            break
+        half = size // 2
+        crossed = [(at + (2 * down + across) * half * half, col + across * half, row + down * half)
+                   for at, _, col, row in parts for down in (0, 1) for across in (0, 1)]
+        level -= 1
+    runs: list[tuple[int, int]] = []
+    for first, last, *_ in sorted(whole):
+        if runs and runs[-1][1] + 1 == first:
+            first = runs.pop()[0]
+        runs.append((first, last))
+    return runs
+
+
 def write_tiles(tiles: DataFrame, store: str) -> None:
     """Write tiles into ``store``/tiles, replacing only the (layer, zoom, block) partitions present."""
     z = zorder_for_write(tiles.select(*TILE_COLUMNS))
@@ -148,13 +184,15 @@ def read_layer(spark: SparkSession, store: str, layer: str, zoom: int,
                bounds: tuple[int, int, int, int] | None = None) -> DataFrame:
     """One stored level, pruned to its partition and optionally to a key range.
 
-    ``bounds`` is (min_col, max_col, min_row, max_row), inclusive; the filter
-    reaches Parquet row-group statistics of the Morton-sorted files.
+    ``bounds`` is (min_col, max_col, min_row, max_row), inclusive. Only the block
+    partitions that hold such keys are listed; within them the filter reaches
+    Parquet row-group statistics of the Morton-sorted files.
     """
     cat = read_store_catalog(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
-    t = read_store_tiles(spark, store).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
+    t = read_store_tiles(spark, store, with_block=True).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
     if bounds is not None:
         c0, c1, r0, r1 = bounds
+        t = t.where(reduce(Column.__or__, [F.col("block").between(*run) for run in block_ranges(bounds)], F.lit(False)))
         t = t.where(F.col("tile_col").between(c0, c1) & F.col("tile_row").between(r0, r1))
     t = t.join(cat.select(*LEVEL), LEVEL, "left_semi")
     return t.select("layer", "zoom", "tile_col", "tile_row", "band", "width", "height", "cell_type", "cells")

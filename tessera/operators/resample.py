@@ -178,44 +178,43 @@ def _strip_cell(x0: int, y0: int, width: int):
     return cell
 
 
+@lazy_arrow_udf("array<double>")
+def _put_together(pieces: pa.Array, pad: pa.Array) -> pa.Array:
+    """A tile with its border from the pieces of up to nine tiles, numbered row by row; what is missing is null."""
+    rows = []
+    for found, pad in zip(pieces, pad.to_pylist()):
+        size = T + 2 * pad
+        cells, known = np.zeros((size, size)), np.zeros((size, size), dtype=bool)
+        spans = slice(0, pad), slice(pad, pad + T), slice(pad + T, size)
+        for slot, piece in zip(found.values.field("slot").to_pylist(), found.values.field("piece")):
+            place = spans[slot // 3], spans[slot % 3]
+            piece, shape = piece.values, cells[place].shape
+            cells[place] = piece.to_numpy(zero_copy_only=False).reshape(shape)
+            known[place] = piece.is_valid().to_numpy(zero_copy_only=False).reshape(shape)
+        rows.append(pa.array(cells.ravel(), mask=~known.ravel()))
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(rows) if rows else pa.array([], pa.float64()))
+
+
 def buffer_tiles(stored: DataFrame, pad: int = 1) -> DataFrame:
     """Each stored tile with a ``pad``-cell border taken from its eight neighbours."""
     if not 0 < pad <= T:
         raise ValueError("pad must be in 1..256")
-    key = ["layer", "zoom", "band"]
+    key = ["layer", "zoom", "band", "tile_col", "tile_row"]
     pieces = []
     for dx in (-1, 0, 1):
         for dy in (-1, 0, 1):
             # Strip of this tile that the tile at (col + dx, row + dy) needs.
             x0, sw = {-1: (0, pad), 0: (0, T), 1: (T - pad, pad)}[dx]
             y0, sh = {-1: (0, pad), 0: (0, T), 1: (T - pad, pad)}[dy]
-            strip = F.transform(F.sequence(F.lit(0), F.lit(sw * sh - 1)), _strip_cell(x0, y0, sw))
+            whole = dx == dy == 0
+            strip = F.col("cells") if whole else F.transform(F.sequence(F.lit(0), F.lit(sw * sh - 1)), _strip_cell(x0, y0, sw))
             # Seen from the receiving tile, the sender sits at offset (-dx, -dy).
-            slot = (1 - dy) * 3 + (1 - dx)
-            pieces.append(stored.select(*key, (F.col("tile_col") + dx).alias("tile_col"),
-                                        (F.col("tile_row") + dy).alias("tile_row"),
-                                        F.lit(slot).alias("slot"), strip.alias("piece")))
-    allp = pieces[0]
-    for p in pieces[1:]:
-        allp = allp.unionByName(p)
-    g = allp.groupBy(*key, "tile_col", "tile_row").agg(F.collect_list(F.struct("slot", "piece")).alias("_p"))
-    g = g.where(F.exists("_p", lambda e: e["slot"] == 4))
-    slots = F.transform(F.sequence(F.lit(0), F.lit(8)),
-                        lambda s: F.get(F.filter("_p", lambda e: e["slot"] == s), 0)["piece"])
-    g = g.select(*key, "tile_col", "tile_row", slots.alias("_s"))
-    size = T + 2 * pad
-
-    def cell(k: Column) -> Column:
-        lx = k % size - pad
-        ly = F.floor(k / size) - pad
-        sx = F.when(lx < 0, -1).when(lx >= T, 1).otherwise(0)
-        sy = F.when(ly < 0, -1).when(ly >= T, 1).otherwise(0)
-        slot = (sy + 1) * 3 + (sx + 1)
-        strip_x = F.when(sx == -1, lx + pad).when(sx == 1, lx - T).otherwise(lx)
-        strip_y = F.when(sy == -1, ly + pad).when(sy == 1, ly - T).otherwise(ly)
-        strip_w = F.when(sx == 0, F.lit(T)).otherwise(F.lit(pad))
-        return F.get(F.get(F.col("_s"), slot.cast("int")), (strip_y * strip_w + strip_x).cast("int"))
-
-    return g.select("layer", "zoom", "tile_col", "tile_row", "band",
-                    F.lit(size).alias("width"), F.lit(size).alias("height"),
-                    F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), cell).alias("cells"))
+            slot = F.lit((1 - dy) * 3 + (1 - dx))
+            pieces.append(F.struct((F.col("tile_col") + dx).alias("tile_col"), (F.col("tile_row") + dy).alias("tile_row"),
+                                   F.struct(slot.alias("slot"), strip.alias("piece")).alias("piece")))
+    sent = stored.select("layer", "zoom", "band", F.inline(F.array(*pieces)))
+    met = sent.groupBy(*key).agg(F.collect_list("piece").alias("pieces")).where(F.exists("pieces", lambda p: p["slot"] == 4))
+    size = F.lit(T + 2 * pad)
+    return met.select("layer", "zoom", "tile_col", "tile_row", "band", size.alias("width"), size.alias("height"),
+                      _put_together(F.col("pieces"), F.lit(pad)).alias("cells"))

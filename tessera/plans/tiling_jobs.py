@@ -12,7 +12,7 @@ from tessera.functions.cells import mask_nodata
 from tessera.functions.color import compose_rgba as pack_bands, layer_palettes, rgba_to_argb_cells
 from tessera.operators import borders, layout, resample, tiling
 from tessera.operators.codecs import encode_jpeg
-from tessera.operators.render import PNG, lut_rgba, pack_tile, png_rgba
+from tessera.operators.render import PNG, lut_rgba, pack_tile, png_rgba, relief_png
 from tessera.plans.export import export_images
 from tessera.session import broadcast_if_small, lazy_arrow_udf, run_folder
 from tessera.sources import scan
@@ -106,12 +106,24 @@ def _double_stats(stats: DataFrame) -> DataFrame:
                         F.col("value_sum").cast("double"), F.col("checksum").cast("double"))
 
 
-def reproject(spark: SparkSession, folder: str, layer: str = "alpine_dem", zoom: int = 14) -> DataFrame:
-    """Bilinear Web Mercator tiles of a geographic layer; band 1 says which keys all bands get."""
+def mercator_tiles(spark: SparkSession, folder: str, layer: str, zoom: int, band: int | None = None) -> DataFrame:
+    """Bilinear Web Mercator tiles of a layer, of one band or all; band 1 says which keys all bands get."""
     t = Tables(spark, folder)
     u = usable_windows(t.raster_windows, t.raster_files).where(F.col("layer") == layer)
-    keys = resample.target_keys(u, zoom, band=1).drop("band").join(u.select("layer", "band").distinct(), "layer")
-    return _double_stats(tiling.tile_sums(resample.bilinear_tiles(u, keys, zoom)))
+    wanted = u if band is None else u.where(F.col("band") == band)
+    keys = resample.target_keys(u, zoom, band=1).drop("band").join(wanted.select("layer", "band").distinct(), "layer")
+    return resample.bilinear_tiles(wanted, keys, zoom)
+
+
+def reproject(spark: SparkSession, folder: str, layer: str = "alpine_dem", zoom: int = 14) -> DataFrame:
+    """Statistics of the bilinear Web Mercator tiles of a geographic layer."""
+    return _double_stats(tiling.tile_sums(mercator_tiles(spark, folder, layer, zoom)))
+
+
+def relief_tile_images(spark: SparkSession, folder: str, layer: str = "alpine_dem", zoom: int = 14) -> DataFrame:
+    """An elevation layer as shaded-relief PNG tiles, shaded across tile borders so that no seam shows."""
+    bordered = resample.buffer_tiles(mercator_tiles(spark, folder, layer, zoom, band=1), 1)
+    return bordered.select("tile_col", "tile_row", relief_png(F.col("cells"), F.col("zoom")).alias("image"))
 
 
 def palette_tiles(spark: SparkSession, folder: str, layer: str = "landcover", zoom: int = 15) -> DataFrame:

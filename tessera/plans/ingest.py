@@ -260,9 +260,12 @@ def stored_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "zoom", "tile_col", "tile_row", "status", F.col("new_cells").alias("data_cells"), F.col("new_sum").alias("value_sum"))
 
 
-def take_in_windows(spark: SparkSession, store: str, layer: str, files: DataFrame, before: DataFrame, windows: DataFrame) -> DataFrame:
+def take_in_windows(spark: SparkSession, store: str, layer: str, files: DataFrame, before: DataFrame, windows: DataFrame,
+                    files_before: DataFrame | None = None) -> DataFrame:
     """Bring a store made from the windows ``before`` up to date with ``windows``, which hold those and later ones.
 
+    ``files_before`` are the file headers the store was made with, if there have been more since.
+
     Only base tiles under windows that were added, or replace an earlier read, are
     sampled again, and only their ancestors are rebuilt; keys that no window
     covers any more are removed. Returns the keys whose tiles changed, as
@@ -273,7 +276,7 @@ def take_in_windows(spark: SparkSession, store: str, layer: str, files: DataFram
     empty = spark.createDataFrame([], "zoom int, tile_col int, tile_row int, status string, data_cells long, value_sum long")
     if zoom is None:
         return empty
-    was, now = usable_windows(before, files), usable_windows(windows, files)
+    was, now = usable_windows(before, files if files_before is None else files_before), usable_windows(windows, files)
     at = [c for c in now.columns if c != "cells"]
     moved = now.select(*at).join(was.select("window_id"), "window_id", "left_anti").unionByName(
         was.select(*at).join(now.select("window_id"), "window_id", "left_anti"))

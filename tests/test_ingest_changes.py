@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.catalog import read_store_tiles
 from tessera.plans import ingest
+from tessera.streaming.ingest_stream import ingest_files_stream
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +54,22 @@ def test_a_finer_new_file_moves_the_base_level(spark, small, tmp_path):
     ingest.ingest_layer(spark, source, "harbor_ortho", f"{tmp_path}/full")
     ingest.incremental_ingest(spark, source, "harbor_ortho", "2026-11-04T00:00:00Z", f"{tmp_path}/grown")
     assert tiles(spark, f"{tmp_path}/grown") == tiles(spark, f"{tmp_path}/full")
+
+
+def test_files_and_windows_arrive_in_any_order(spark, small, tmp_path, layer="harbor_ortho"):
+    files, windows = (pq.read_table(f"{small}/{name}.parquet") for name in ("raster_files", "raster_windows"))
+    files = files.filter(pc.equal(files["layer"], layer))
+    windows = windows.filter(pc.is_in(windows["file_id"], files["file_id"]))
+    first = pc.equal(pc.bit_wise_and(files["file_id"], 1), 0)
+    early = pc.not_equal(pc.bit_wise_and(windows["window_id"], 3), 0)  # of either half of the files
+    source, store = tmp_path / "arriving", f"{tmp_path}/store"
+    source.mkdir()
+    pq.write_table(files.filter(first), source / "raster_files-1.parquet")
+    pq.write_table(windows.filter(early), source / "raster_windows-1.parquet")
+    ingest_files_stream(spark, small, layer, str(source), store).collect()
+    pq.write_table(files.filter(pc.invert(first)), source / "raster_files-2.parquet")
+    pq.write_table(windows.filter(pc.invert(early)), source / "raster_windows-2.parquet")
+    levels = ingest_files_stream(spark, small, layer, str(source), store)
+    full = ingest.ingest_layer(spark, small, layer, f"{tmp_path}/full")
+    assert tiles(spark, store) == tiles(spark, f"{tmp_path}/full")
+    assert sorted(levels.collect()) == sorted(full.collect())

@@ -40,7 +40,7 @@ def test_a_bounded_read_lists_only_its_blocks(spark, tmp_path):
     cat.write_catalog(catalog.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in cat.LAYER_CATALOG if f.name not in cat.LEVEL]), store)
     found = cat.read_layer(spark, store, "a", 9, bounds=(20, 50, 100, 130))
     assert sorted((r.tile_col, r.tile_row) for r in found.collect()) == [(32, 112), (32, 128), (48, 112), (48, 128)]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    filters = " ".join(re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan))
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    filters = " ".join(re.findall("PartitionFilters: .*", plan))
     for first, last in cat.block_ranges((20, 50, 100, 130)):
         assert f">= {first})" in filters and f"<= {last})" in filters

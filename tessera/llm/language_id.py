@@ -2,12 +2,14 @@
 
 Two texts are alike by the n-grams of one to four bytes that occur in both,
 over the geometric mean of their numbers (a blended-spectrum presence kernel).
-A bounded sample of labelled texts gives landmarks; the kernel against them,
+Pieces of a few labelled texts are the landmarks; the kernel against them,
 by the Nyström method, stands in for the kernel against all texts. One ridge
-regression per language learns to answer 1 for its texts and 0 for others.
+regression per language learns to answer 1 for its texts and 0 for others. It
+learns every language that has a labelled text, from a bounded sample of texts.
 
 A long text holds nearly every n-gram, whatever its language. So texts are
-scored in even pieces, none left out, and a text's answer is the mean of theirs.
+compared in even pieces, none left out, both in learning and in prediction, and
+the mean over its pieces counts for a text.
 """
 
 from __future__ import annotations
@@ -19,17 +21,18 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import written
 from tessera.session import ship_package
 
 LONGEST_GRAM = 4
 SLOTS = 1 << 13
-#: Labelled texts of each language that the regression learns from, and landmarks among them.
-TEXTS_PER_LANGUAGE = 300
-LANDMARKS_PER_LANGUAGE = 50
-MOST_LANGUAGES = 200
+#: Labelled texts of each language that the regression learns from, and landmarks among them. Where languages
+#: are many, they share a total, but each keeps a least number.
+TEXTS_PER_LANGUAGE, ALL_TEXTS, LEAST_TEXTS = 300, 12_000, 20
+LANDMARKS_PER_LANGUAGE, ALL_LANDMARKS, LEAST_LANDMARKS = 50, 2_000, 2
 RIDGE = 0.1
 BATCH_PIECES = 256
 UNKNOWN = "und"
@@ -68,21 +71,23 @@ def kernel(present: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return (present @ landmarks.T) / sizes[:, None] / np.sqrt(np.maximum(landmarks.sum(axis=1), 1))
 
 
-def fit(present: np.ndarray, languages: list[str]) -> tuple[list[str], bytes, np.ndarray]:
-    """Known languages, packed landmarks, and the weights of each landmark's kernel value for each language."""
-    names = sorted(set(languages))
-    chosen = np.concatenate([np.flatnonzero([x == name for x in languages])[:LANDMARKS_PER_LANGUAGE] for name in names])
-    landmarks = present[chosen]
+def fit(likeness: np.ndarray, languages: list[str], landmarks: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Known languages, and the weights of each landmark's kernel value for each of them.
+
+    ``likeness`` has the kernel values of each labelled text against the landmarks.
+    """
+    names, answer = np.unique(np.array(languages, dtype=object), return_inverse=True)
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
     sound = values > 1e-6 * values[-1]
     to_features = vectors[:, sound] / np.sqrt(values[sound])
-    features = kernel(present, landmarks) @ to_features
-    answers = np.array([[x == name for name in names] for x in languages], dtype=np.float64)
-    weight = np.sqrt(1 / answers.sum(axis=0))[answers.argmax(axis=1), None]  # every language counts alike
+    features = likeness @ to_features
+    answers = np.zeros((len(answer), len(names)))
+    answers[np.arange(len(answer)), answer] = 1
+    weight = np.sqrt(1 / answers.sum(axis=0))[answer, None]  # every language counts alike
     features_w = features * weight
     ridge = RIDGE / len(names) * np.eye(features.shape[1])
     weights = to_features @ np.linalg.solve(features_w.T @ features_w + ridge, features_w.T @ (answers * weight))
-    return names, np.packbits(landmarks.astype(bool), axis=1).tobytes(), weights.astype(np.float32)
+    return names.tolist(), weights.astype(np.float32)
 
 
 @lru_cache(maxsize=2)
@@ -91,33 +96,40 @@ def _unpacked(landmarks: bytes) -> np.ndarray:
     return np.unpackbits(packed, axis=1).astype(np.float32)
 
 
-def text_answers(texts: list[str], landmarks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The regression's answers for whole texts, as the mean over their pieces."""
-    answers, counts = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+def mean_likeness(texts: list[str], landmarks: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """Kernel values of whole texts against the landmarks, or the answers they give with ``weights``: the mean over a text's pieces."""
+    found, counts = np.zeros((len(texts), len(landmarks) if weights is None else weights.shape[1])), np.zeros(len(texts))
     for batch in batched(((i, piece) for i, text in enumerate(texts) for piece in pieces(text.encode())), BATCH_PIECES):
         owners, parts = zip(*batch)
-        np.add.at(answers, list(owners), kernel(gram_slots(parts), landmarks) @ weights)
+        likeness = kernel(gram_slots(parts), landmarks)
+        np.add.at(found, list(owners), likeness if weights is None else likeness @ weights)
         np.add.at(counts, list(owners), 1)
-    return answers / counts[:, None]
+    return found / counts[:, None]
 
 
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def labelled_sample(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
-    """N-gram slots and languages of a hash sample of labelled texts, about ``TEXTS_PER_LANGUAGE`` of each.
+def labelled_sample(docs: DataFrame) -> DataFrame:
+    """A hash sample of labelled texts, about ``TEXTS_PER_LANGUAGE`` of each language or fewer if they are many.
 
-    Of a long text, the sample has one piece, chosen by the text's hash.
+    ``landmark`` marks those whose pieces may be landmarks. Rare languages have all their texts in it.
     """
-    docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    rate = F.lit(0.0)
-    for lang, count in counts:
-        rate = F.when(F.col("lang") == lang, min(1.0, TEXTS_PER_LANGUAGE / count)).otherwise(rate)
+    docs = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("doc_id", "text", "lang")
+    counts = written(docs.groupBy("lang").count(), "languages")
+    n = max(counts.count(), 1)
+    texts = min(TEXTS_PER_LANGUAGE, max(ALL_TEXTS // n, LEAST_TEXTS))
+    landmarks = min(LANDMARKS_PER_LANGUAGE, max(ALL_LANDMARKS // n, LEAST_LANDMARKS))
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(8)), 11) * F.lit(2.0 ** -53)
+    sample = docs.join(counts, "lang").where(chance < texts / F.col("count"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")))
+    return written(sample.select("text", "lang", (place <= landmarks).alias("landmark")), "labelled-texts")
+
 
-    def slots(texts: pa.Array) -> pa.Array:
+def learn(docs: DataFrame) -> tuple[list[str], bytes, np.ndarray | None]:
+    """Known languages, packed landmarks and weights from all of the sampled texts of ``docs``."""
+    def one_piece(texts: pa.Array) -> pa.Array:
         found = []
         for text in texts:
             data = text.as_py().encode()
@@ -125,10 +137,20 @@ def labelled_sample(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
             found.append(np.packbits(gram_slots([parts[zlib.crc32(data) % len(parts)]]).astype(bool)).tobytes())
         return pa.array(found, pa.binary())
 
-    rows = (docs.where((chance < rate) & has_letter(F.col("text")))
-            .select("doc_id", "lang", F.arrow_udf(slots, "binary")("text").alias("slots"))
-            .orderBy("doc_id").limit(2 * TEXTS_PER_LANGUAGE * MOST_LANGUAGES).collect())
-    return _unpacked(b"".join(bytes(r["slots"]) for r in rows)), [r["lang"] for r in rows]
+    sample = labelled_sample(docs)
+    chosen = sample.where("landmark").select(F.arrow_udf(one_piece, "binary")("text").alias("slots"))
+    packed = b"".join(sorted(bytes(row["slots"]) for row in chosen.collect()))
+    if not packed:
+        return [], b"", None
+
+    def compare(texts: pa.Array) -> pa.Array:
+        return pa.array([row.astype(np.float32).tobytes() for row in mean_likeness(texts.to_pylist(), _unpacked(packed))], pa.binary())
+
+    rows = sample.select("lang", F.arrow_udf(compare, "binary")("text").alias("likeness")).collect()
+    rows.sort()
+    likeness = np.frombuffer(b"".join(bytes(row["likeness"]) for row in rows), dtype=np.float32).reshape(len(rows), -1)
+    names, weights = fit(likeness, [row["lang"] for row in rows], _unpacked(packed))
+    return names, packed, weights
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -139,12 +161,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     be learned is ``und`` with score 0. Columns so named are replaced.
     """
     ship_package(docs.sparkSession)
-    present, languages = labelled_sample(labelled)
-    names, landmarks, weights = fit(present, languages) if languages else ([], b"", None)
+    names, landmarks, weights = learn(labelled)
 
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            answers = text_answers(batch.to_pylist(), _unpacked(landmarks), weights)
+            answers = mean_likeness(batch.to_pylist(), _unpacked(landmarks), weights)
             found = [{"lang": names[a.argmax()], "score": float(min(max(a.max(), 0), 1))} for a in answers]
             yield pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 

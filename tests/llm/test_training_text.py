@@ -177,6 +177,17 @@ def test_long_varied_texts_keep_their_language(spark):
     assert [r.lang_pred for r in found] == [r.lang for r in found]
 
 
+def test_hundreds_of_languages_are_all_learned(spark):
+    # Made-up languages, each with sixty words of its own.
+    def text(lang: int, doc: int) -> str:
+        return " ".join(random.Random(doc).choices(words(1000 + lang, 60), k=40))
+
+    rows = [(lang * 10 + i, text(lang, lang * 10 + i), f"x{lang:03}") for lang in range(300) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    found = language_id.identify_languages(docs.where("doc_id % 10 = 4"), docs.where("doc_id % 10 < 4")).collect()
+    assert len(found) == 300 and sum(r.lang == r.lang_pred for r in found) >= 285
+
+
 def test_quality_scores_rank_labelled_documents(spark, mid):
     found = quality_classifier.scored_documents(spark, mid).join(spark.read.parquet(f"{mid}/labels.parquet"), "doc_id").collect()
     good, bad = (np.array([r.score for r in found if r.quality == q]) for q in (1, 0))

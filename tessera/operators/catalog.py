@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import grid
+from tessera.session import broadcast_if_small, stored as written_table
 from tessera.sources.tables import LAYER_CATALOG, LAYER_TILES
 
 TILE_KEY = ["layer", "zoom", "tile_col", "tile_row", "band"]
@@ -31,11 +32,19 @@ CATALOG_COLUMNS = [f.name for f in LAYER_CATALOG.fields]
 
 
 def compact_tiles(tiles: DataFrame) -> DataFrame:
-    """One row per tile key: the latest write wins; ``versions`` counts the rows."""
-    latest = tiles.groupBy(*TILE_KEY).agg(
-        F.max_by(F.struct(*[c for c in TILE_COLUMNS if c not in TILE_KEY]), "written_at").alias("_t"),
-        F.count("*").cast("int").alias("versions"))
-    return latest.select(*TILE_KEY, "_t.*", "versions").select(*TILE_COLUMNS, "versions")
+    """One row per tile key: the latest write wins; ``versions`` counts the rows.
+
+    Keys alone are counted first, so only tiles that were written again move.
+    """
+    counts = tiles.groupBy(*TILE_KEY).agg(F.count("*").cast("int").alias("versions")).where("versions > 1")
+    again = written_table(counts.select(*[F.col(k).alias(f"_{k}") for k in TILE_KEY], "versions"), "rewritten-keys")
+    if again.isEmpty():
+        return tiles.select(*TILE_COLUMNS, F.lit(1).alias("versions"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TILE_KEY])
+    once = tiles.join(broadcast_if_small(again), same, "left_anti").select(*TILE_COLUMNS, F.lit(1).alias("versions"))
+    latest = tiles.join(broadcast_if_small(again), same).groupBy(*TILE_KEY, "versions").agg(
+        F.max_by(F.struct(*[c for c in TILE_COLUMNS if c not in TILE_KEY]), "written_at").alias("_t"))
+    return once.unionByName(latest.select(*TILE_KEY, "_t.*", "versions"))
 
 
 def catalog_levels(catalog: DataFrame) -> DataFrame:

@@ -192,8 +192,12 @@ def scan_windows(headers: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
     blocks = F.size("block_offsets")
     # A block is decoded whole, so at least one goes into each piece.
     per_piece = F.greatest(F.floor(F.lit(piece_bytes) / (F.col("block_width").cast("long") * F.col("block_height") * 8)), F.lit(1)).cast("int")
-    pieces = headers.withColumn("_size", per_piece).withColumn("first_block", F.explode(F.sequence(F.lit(0), blocks - 1, F.col("_size"))))
-    pieces = pieces.withColumns({c: F.slice(c, F.col("first_block") + 1, F.col("_size")) for c in ("block_offsets", "block_bytes")}).drop("_size")
+    def piece(first):
+        return F.struct(first.alias("first_block"), *[F.slice(c, first + 1, per_piece).alias(c) for c in ("block_offsets", "block_bytes")])
+
+    # Each piece gets its own part of the lists of blocks, which are long in a large file.
+    pieces = headers.select(*[c for c in headers.columns if c not in ("block_offsets", "block_bytes")],
+                            F.inline(F.transform(F.sequence(F.lit(0), blocks - 1, per_piece), piece)))
     described = [c for c in headers.columns if c not in ("block_offsets", "block_bytes", "interleaved", "predictor", "block_width", "block_height")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +211,9 @@ def scan_windows(headers: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
                         yield pa.RecordBatch.from_arrays([*about.columns, *window, values], [*described, *WINDOW, "cells"])
 
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in headers.select(described).schema]
-    return pieces.repartition(F.col("path"), F.col("first_block")).mapInArrow(decode, ", ".join([*fields, *(f"{c} int" for c in WINDOW), "cells array<double>"]))
+    # A fixed number of tasks: Spark would join pieces that are small only until they are read.
+    tasks = int(headers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "path", "first_block").mapInArrow(decode, ", ".join([*fields, *(f"{c} int" for c in WINDOW), "cells array<double>"]))
 
 
 WINDOW = ["band", "col_off", "row_off", "width", "height"]

@@ -92,3 +92,43 @@ def test_joined_tiles_keep_their_place_and_overviews(spark, tmp_path):
         at = int.from_bytes(content[at + 2 + 12 * number:at + 6 + 12 * number], "little")
     assert sizes == [2048, 1024, 512, 256]
     assert block_means(np.array([[1.0, np.nan, 3.0, 3.0], [2.0, np.nan, 3.0, 4.0]])).tolist() == [[2.0, 3.0]]
+
+
+WINDOWS = "window_id long, file_id long, band int, col_off int, row_off int, width int, height int, cells array<double>"
+FILES = """file_id long, tiff_type string, byte_order string, compression string, crs_norm string, extent struct<xmin:double,ymin:double,xmax:double,ymax:double>,
+    cols int, rows int, band_count int, cell_width double, cell_height double, cell_type string, nodata double"""
+
+
+def test_an_image_larger_than_memory_is_written_from_its_windows(spark, tmp_path):
+    side = 400_000  # 1.3 TB as float64
+    about = ("EPSG:3857", (0.0, -float(side), float(side), 0.0), side, side, 1, 1.0, 1.0, "uint8")
+    files = spark.createDataFrame([(1, "BigTiff", "II", " Deflate", *about, None)], FILES)
+    windows = spark.createDataFrame([(1, 1, 1, 1000, 511, 3, 2, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0])], WINDOWS)
+    written = geotiff_writer.write_images(files, windows, str(tmp_path)).first()
+    content = (tmp_path / "1.tif").read_bytes()
+    assert written.size_bytes == len(content)
+    header = geotiff.header_of("1.tif", len(content), lambda size, at: content[at:at + size])
+    stored = {n: (at, size) for n, (at, size) in enumerate(zip(header["block_offsets"], header["block_bytes"])) if size}
+    across = -(-side // 512)
+    assert list(stored) == [1, across + 1] and header["cell_type"] == "uint8"
+    for (number, (at, size)), row, expected in zip(stored.items(), (511, 0), ([1, 2, 3], [4, 5, 6])):
+        (_, _, _, cells), = geotiff._block_windows(header, number, content[at:at + size])
+        assert cells[row, 488:491].tolist() == expected and cells.sum() == sum(expected)
+
+
+@pytest.mark.parametrize("compression", ["none", "packbits"])
+def test_written_windows_read_back_in_one_sample_type(spark, tmp_path, compression):
+    about = ("EPSG:4326", (0.0, 0.0, 1.0, 1.0), 150, 100, 2, 0.5, 0.25, "int16", -9999.0)
+    files = spark.createDataFrame([(7, "Tiff", "MM", compression, *about), (8, "Tiff", "II", compression, *about)], FILES)
+    # Windows 1 and 2 overlap; window 3 needs a wider type than the other tiles of its file.
+    rows = [(2, 7, 1, 0, 0, 100, 100, [2.0] * 10_000), (1, 7, 1, 50, 50, 100, 50, [1.0] * 5000), (3, 7, 2, 140, 90, 10, 10, [0.5] * 100)]
+    geotiff_writer.write_images(files, spark.createDataFrame(rows, WINDOWS), str(tmp_path)).collect()
+    expected = np.full((2, 100, 150), -9999.0)
+    expected[0, :, :100], expected[0, 50:, 50:], expected[1, 90:, 140:] = 2, 1, 0.5
+    header = geotiff.header_of("", 0, geotiff.open_ranges(f"{tmp_path}/7.tif"))
+    assert header["cell_type"] == "float64"
+    windows = geotiff.scan_windows(geotiff.scan_headers(spark, str(tmp_path))).collect()
+    found = {8: np.zeros((2, 100, 150)), 7: np.zeros((2, 100, 150))}
+    for w in windows:
+        found[int(w.path[-5])][w.band - 1, w.row_off:w.row_off + w.height, w.col_off:w.col_off + w.width] = np.reshape(w.cells, (w.height, w.width))
+    assert np.array_equal(found[7], expected) and (found[8] == -9999).all()

@@ -411,24 +411,9 @@ def tile_to_layout(usable: DataFrame, zoom: int, nodata: Column | None = None) -
                     "cell_type", "cells"))
 
 
-def pixel_statistics(pixels: DataFrame, keys: DataFrame) -> DataFrame:
-    """data_cells, value_sum and position-weighted checksum per tile key.
-
-    checksum = sum of value * (idx + 1). Keys without data give 0 cells and
-    null sums, as SQL sums over nothing do.
-    """
-    stats = pixels.groupBy(*TILE_KEY).agg(
-        F.count("value").alias("data_cells"),
-        F.sum("value").alias("value_sum"),
-        F.sum(F.col("value") * (F.col("idx") + 1)).alias("checksum"))
-    out = keys.select(*TILE_KEY).distinct().join(stats, TILE_KEY, "left")
-    return out.withColumn("data_cells", F.coalesce("data_cells", F.lit(0).cast("long")))
-
-
 def tile_checksums(usable: DataFrame, zoom: int) -> DataFrame:
-    """Count, sum and checksum of each nearest-neighbour tile, without building arrays."""
-    pixels = merge_offers(tile_offers(usable, zoom, keep_window=True))
-    return pixel_statistics(pixels, tile_keys(usable, zoom))
+    """Count, sum and checksum of each nearest-neighbour tile."""
+    return tile_sums(cut_pairs(window_keys(usable, zoom)))
 
 
 def merge_tiles(usable: DataFrame, zoom: int) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 
+from tessera.operators import tiling
+from tessera.plans import tiling_jobs
 from tessera.session import KERNEL_ROWS, few_rows_at_once
 from tessera.streaming.serve_stream import request_stream
 
@@ -29,3 +31,10 @@ def test_a_request_log_may_be_a_folder_of_files(spark, small, tmp_path):
              .option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("folder_log").count() == log.count()
+
+
+def test_checksums_make_no_row_for_each_pixel(spark, small, monkeypatch):
+    merged, merge = [], tiling.merge_offers
+    monkeypatch.setattr(tiling, "merge_offers", lambda offers, *rest: merged.append(offers) or merge(offers, *rest))
+    tiling_jobs.tile_checksums(spark, small)
+    assert sum(offers.count() for offers in merged) == 0

@@ -43,6 +43,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 300_000
 CACHED_PIECE_CHARS = 48
 CACHED_PAIRS = 300_000
+# Texts whose ids and decoded bytes are held together.
+TEXTS_AT_ONCE = 256
 
 
 class BytePairEncoder:
@@ -268,13 +270,28 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, check: bool
     return docs.withColumns({"lossless": F.col("token_ids.lossless"), "token_ids": F.col("token_ids.token_ids")})
 
 
+def encode_and_decode(text: Column, rank_file: bytes) -> Column:
+    """Struct of a text's packed ``token_ids`` and the bytes ``decoded`` from them, both made in one worker; null counts as empty."""
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_of(rank_file)
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = [encoder.encode(t.as_py() or "") for t in texts.slice(at, TEXTS_AT_ONCE)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())], ["token_ids", "decoded"])
+        encoder.forget()
+
+    # Not deterministic in name only: else Spark encodes once for each field.
+    return F.arrow_udf(convert, "token_ids binary, decoded binary").asNondeterministic()(text)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: token count, hash of its ids, and hash of what the ids decode to.
 
     Equal ``decoded_sha256`` and text hash prove that nothing was lost. Null and
     empty texts have no tokens and the hashes of no bytes.
     """
-    docs = encode_documents(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    decoded = decode_ids(F.col("token_ids"), read_vocabulary())
+    ship_package(spark)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select("doc_id", encode_and_decode(F.col("text"), read_vocabulary()).alias("_t")).select("doc_id", "_t.*")
     return docs.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

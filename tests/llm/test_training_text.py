@@ -269,3 +269,8 @@ def test_very_long_words_are_encoded_in_linear_time():
     encoder = byte_bpe.encoder_of(byte_bpe.read_vocabulary())
     word = "".join(words(9, 60_000))
     assert len(word) > 300_000 and encoder.decode(encoder.encode(word)).decode() == word
+
+
+def test_digests_take_one_pass_through_python(spark, small, capsys):
+    byte_bpe.token_digests(spark, small).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 1

@@ -292,7 +292,7 @@ def cut_pairs(pairs: DataFrame, nodata: Column | None = None, values: Callable[[
 
     Most tiles are offered a few tiles' worth of pixels: each pair's pixel
     rectangle is filled by a NumPy kernel (``values``, nearest neighbour by default)
-    and a tile's fragments are painted together, so no per-pixel rows are built. Tiles offered more
+    and a tile's fragments are painted together, one tile at a time, so no per-pixel rows are built. Tiles offered more
     than PAINT_LIMIT tiles of pixels, such as piles of copies of one scene,
     take the per-pixel merge, which never holds a whole pile in one task.
     """

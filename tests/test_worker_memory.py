@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import tiling
 from tessera.plans import tiling_jobs
-from tessera.session import KERNEL_ROWS, few_rows_at_once
+from tessera.session import BATCH_BYTES, KERNEL_ROWS, MOST_BATCH_BYTES, few_rows_at_once, lazy_arrow_udf
 from tessera.streaming.serve_stream import request_stream
 
 
@@ -23,6 +25,36 @@ def test_kernels_see_few_rows_of_a_large_batch():
     assert max(seen) == KERNEL_ROWS
 
 
+@pytest.fixture
+def usual_batches(spark):
+    """The session with Spark's own Arrow settings."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.unset(rows)
+    spark.conf.unset(BATCH_BYTES)
+    yield spark
+    spark.conf.set(rows, before)
+    spark.conf.unset(BATCH_BYTES)
+
+
+def test_workers_get_few_megabytes_at_a_time(usual_batches):
+    @lazy_arrow_udf("long")
+    def batch_bytes(cells: pa.Array) -> pa.Array:
+        return pa.array([cells.get_total_buffer_size()] * len(cells), pa.int64())
+
+    tile = 65536 * 8
+    tiles = usual_batches.range(0, 60, 1, 1).select(F.array_repeat(F.col("id").cast("double"), 65536).alias("cells"))
+    sizes = [r[0] for r in tiles.select(batch_bytes("cells")).collect()]
+    assert len(sizes) == 60
+    assert max(sizes) <= MOST_BATCH_BYTES + 2 * tile
+
+
+def test_a_limit_that_the_session_sets_is_kept(usual_batches):
+    usual_batches.conf.set(BATCH_BYTES, "1000000")
+    lazy_arrow_udf("long")(lambda ids: ids)("id")
+    assert usual_batches.conf.get(BATCH_BYTES).rstrip("b") == "1000000"
+
+
 def test_a_request_log_may_be_a_folder_of_files(spark, small, tmp_path):
     log = spark.read.parquet(f"{small}/tile_requests.parquet")
     log.repartition(3).write.parquet(f"{tmp_path}/tile_requests.parquet")

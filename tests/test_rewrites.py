@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.cells import convert_int8
 from tessera.functions.color import layer_palettes
 from tessera.operators import catalog as cat
-from tessera.operators.render import lut_rgba
+from tessera.operators.codecs import decode_png
+from tessera.operators.render import lut_rgba, render_palette_png, rgba_bytes
 from tessera.plans import catalog_jobs, report_jobs, tiling_jobs
 from tessera.session import run_folder
 from tessera.sources.tables import Tables
@@ -39,6 +40,16 @@ def test_palette_takes_negative_and_huge_values(spark):
     assert row.rgba == [11, 33, 0, 0, 22, 0]
 
 
+def test_palette_images_are_coloured_and_encoded_in_one_kernel(spark):
+    cells = F.transform(F.sequence(F.lit(0), F.lit(256 * 256 - 1)), lambda i: F.when(i % 5 != 4, (i % 5).cast("double")))
+    lut = F.array(*[F.lit(v).cast("long") for v in (0, 1, 2, 0x102030FF, 0xFFFFFFFF, 7)])
+    tiles = spark.range(1).select(cells.alias("cells"), lut.alias("lut"))
+    row = render_palette_png(tiles).first()
+    colours = np.array([0x102030FF, 0xFFFFFFFF, 7, 0, 0])[np.arange(256 * 256) % 5]
+    assert row.media_type == "image/png"
+    assert (decode_png(bytes(row.image)).reshape(-1, 4) == rgba_bytes(colours)).all()
+
+
 def test_int8_takes_huge_sentinels(spark):
     row = spark.range(1).select(convert_int8(F.array(F.lit(-3.4e38), F.lit(200.7), F.lit(-1.5)), "clamp").alias("clamp"),
                                 convert_int8(F.array(F.lit(-3.4e38), F.lit(200.7), F.lit(-1.5)), "wrap").alias("wrap")).first()

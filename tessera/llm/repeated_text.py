@@ -320,9 +320,10 @@ def remove_repeated_text(docs: DataFrame, into: str = "cut", as_text: bool = Fal
                     .groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
     open_zones = texts.join(marks.where(F.array_min("places") < 0), "doc_id").mapInArrow(
         _send_zones(buckets), "bucket int, zones binary, docs binary, places binary, sizes binary")
-    stretches = (open_zones.repartition("bucket").sortWithinPartitions("bucket")
-                 .mapInArrow(_compare_zones, "doc_id long, start long, stop long")
-                 .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
+    # Written, so that the zones have left the disks before texts are shuffled to be cut.
+    stretches = written(open_zones.repartition("bucket").sortWithinPartitions("bucket")
+                        .mapInArrow(_compare_zones, "doc_id long, start long, stop long")
+                        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), "stretches")
     found = marks.join(stretches, "doc_id", "left").select(F.col("doc_id").alias("_doc"), "places", "starts", "stops")
 
     def cut_texts(text: pa.Array, places: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:

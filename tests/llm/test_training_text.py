@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (byte_bpe, fingerprints, language_id, near_duplicates, quality_classifier, quality_rules,
                          repeated_text, source_mix, token_counts, url_filter)
+from tessera.llm.tables import REMOVE_SHUFFLES, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, bucket int, kept string"
 
@@ -274,3 +277,16 @@ def test_very_long_words_are_encoded_in_linear_time():
 def test_digests_take_one_pass_through_python(spark, small, capsys):
     byte_bpe.token_digests(spark, small).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython [") == 1
+
+
+def test_written_tables_leave_nothing_shuffled_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before, setting = shuffled(), spark.conf.get(REMOVE_SHUFFLES, "false")
+    table = written(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 1000
+    assert spark.conf.get(REMOVE_SHUFFLES, "false") == setting

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import tiling
 from tessera.plans import tiling_jobs
-from tessera.session import BATCH_BYTES, KERNEL_ROWS, MOST_BATCH_BYTES, few_rows_at_once, lazy_arrow_udf
+from tessera.session import BATCH_BYTES, KERNEL_ROWS, MOST_BATCH_BYTES, few_rows_at_once, lazy_arrow_udf, ship_package
 from tessera.streaming.serve_stream import request_stream
 
 
@@ -49,6 +49,18 @@ def test_workers_get_few_megabytes_at_a_time(usual_batches):
     assert max(sizes) <= MOST_BATCH_BYTES + 2 * tile
 
 
+def test_operators_on_texts_get_few_megabytes_at_a_time(usual_batches):
+    def batch_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    docs = usual_batches.range(0, 9000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400).alias("text"))
+    ship_package(usual_batches)  # as every operator on texts does first
+    sizes = docs.mapInArrow(batch_bytes, "n long, size long").collect()
+    assert sum(r["n"] for r in sizes) == 9000
+    assert max(r["size"] for r in sizes) <= 1.1 * MOST_BATCH_BYTES
+
+
 def test_a_limit_that_the_session_sets_is_kept(usual_batches):
     usual_batches.conf.set(BATCH_BYTES, "1000000")
     lazy_arrow_udf("long")(lambda ids: ids)("id")
